@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalwise.operators.ordering import asc_last, sort_rows, top_k
-from pedalwise.plans.gold import gold_daily_activity
+from pedalwise.plans.gold import gold_daily_activity, gold_sql
 from pedalwise.session import warehouse_root
 from pedalwise.sources.layers import OutputArea
 from pedalwise.sources.tables import RawTables
@@ -87,3 +87,19 @@ def run_duration_by_city(spark: SparkSession, source: str) -> DataFrame:
 def run_marketing_dashboard_refresh(spark: SparkSession, source: str) -> DataFrame:
     gold = gold_daily_activity(RawTables(spark, source))
     return refresh_dashboard(spark, gold, dashboard_area(spark))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------------
+
+
+RENTALS_PER_DAY_SQL = gold_sql(
+    "SELECT rental_date, CAST(SUM(total_rentals) AS BIGINT) AS total_rentals FROM gold "
+    "GROUP BY rental_date ORDER BY rental_date")
+TOP_CITIES_SQL = gold_sql(
+    "SELECT CAST(row_number() OVER (ORDER BY total_rentals DESC, city_name ASC NULLS LAST) AS INTEGER) AS rank, "
+    "city_name, total_rentals FROM (SELECT city_name, CAST(SUM(total_rentals) AS BIGINT) AS total_rentals "
+    "FROM gold GROUP BY city_name) ORDER BY rank LIMIT 3")
+DURATION_BY_CITY_SQL = gold_sql(
+    "SELECT city_name, AVG(average_duration_minutes) AS mean_group_average, "
+    "CASE WHEN SUM(total_rentals) <> 0 THEN SUM(average_duration_minutes * total_rentals) / SUM(total_rentals) END "
+    "AS weighted_average_duration FROM gold GROUP BY city_name")

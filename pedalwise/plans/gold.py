@@ -13,6 +13,10 @@ from pedalwise.functions.temporal import rounded_mean_minutes
 from pedalwise.operators.joins import enrich_rentals
 from pedalwise.operators.ordering import preview
 from pedalwise.plans import silver
+from pedalwise.plans.silver import (
+    SILVER_BIKES_CTE, SILVER_CITIES_CTE, SILVER_RENTALS_CTE, SILVER_STATIONS_CTE,
+    SILVER_SUBSCRIPTIONS_CTE, SILVER_USERS_CTE, with_ctes,
+)
 from pedalwise.session import warehouse_root
 from pedalwise.sources.layers import OutputArea
 from pedalwise.sources.tables import RawTables
@@ -155,3 +159,46 @@ def run_gold_join_loss(spark: SparkSession, source: str) -> DataFrame:
 
 def run_gold_preview(spark: SparkSession, source: str) -> DataFrame:
     return gold_preview(gold_daily_activity(RawTables(spark, source)))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------------
+
+
+ENRICHED_CTE = """
+enriched AS (
+  SELECT r.id, r.user_id, r.start_time, r.duration_minutes, r.duration_micros, b.bike_type,
+         s.station_name, c.city_name, p.sub_type AS subscription_type
+  FROM silver_rentals r
+  JOIN silver_bikes b ON r.bike_id = b.bike_id
+  JOIN silver_stations s ON r.station_start_id = s.station_id
+  JOIN silver_cities c ON s.city_id = c.city_id
+  JOIN silver_users u ON r.user_id = u.user_id
+  JOIN silver_subscriptions p ON u.sub_id = p.sub_id
+)"""
+
+GOLD_CTE = """
+gold AS (
+  SELECT CAST(start_time AS DATE) AS rental_date, city_name, station_name, bike_type, subscription_type,
+         COUNT(id) AS total_rentals,
+         CAST((SUM(duration_micros) * 100 + 30000000 * COUNT(*)) // (60000000 * COUNT(*)) AS DOUBLE) / 100
+           AS average_duration_minutes,
+         COUNT(DISTINCT user_id) AS unique_users
+  FROM enriched GROUP BY ALL
+)"""
+
+ENRICHED_CTES = (SILVER_RENTALS_CTE, SILVER_BIKES_CTE, SILVER_STATIONS_CTE, SILVER_CITIES_CTE,
+                 SILVER_USERS_CTE, SILVER_SUBSCRIPTIONS_CTE, ENRICHED_CTE)
+
+
+def gold_sql(select: str) -> str:
+    """A statement over the ``gold`` relation (and ``enriched``), with all CTEs in front."""
+    return with_ctes(*ENRICHED_CTES, GOLD_CTE) + select
+
+
+ENRICHED_RENTALS_SQL = with_ctes(*ENRICHED_CTES) + (
+    "SELECT id, user_id, start_time, duration_minutes, bike_type, station_name, city_name, "
+    "subscription_type FROM enriched")
+GOLD_DAILY_ACTIVITY_SQL = gold_sql("SELECT * FROM gold")
+GOLD_PREVIEW_SQL = gold_sql(
+    "SELECT * FROM gold ORDER BY rental_date, city_name, station_name, bike_type, subscription_type "
+    "NULLS LAST LIMIT 10")

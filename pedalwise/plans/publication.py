@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalwise.operators.access import role_rows, role_tables
-from pedalwise.plans.gold import GOLD_COLUMNS, GOLD_TABLE, gold_daily_activity
+from pedalwise.plans.gold import GOLD_COLUMNS, GOLD_TABLE, gold_daily_activity, gold_sql
 from pedalwise.session import warehouse_root
 from pedalwise.sources.layers import OutputArea
 from pedalwise.sources.tables import RawTables
@@ -77,3 +77,15 @@ def run_role_access_audit(spark: SparkSession, source: str) -> DataFrame:
 def run_gold_role_publication(spark: SparkSession, source: str) -> DataFrame:
     gold = gold_daily_activity(RawTables(spark, source))
     return publish_for_roles(spark, {GOLD_TABLE: gold}, publication_area(spark))
+
+
+# --- reference SQL (DuckDB) --------------------------------------------------------------------
+
+
+GOLD_ROWS_BY_ROLE_SQL = gold_sql(
+    "SELECT 'marketing_user' AS role, * FROM gold UNION ALL "
+    "SELECT 'manager_lyon' AS role, * FROM gold WHERE city_name = 'Lyon'")
+ROLE_ACCESS_AUDIT_SQL = gold_sql(
+    "SELECT role, city_name, COUNT(*) AS gold_rows FROM ("
+    "SELECT 'marketing_user' AS role, city_name FROM gold UNION ALL "
+    "SELECT 'manager_lyon' AS role, city_name FROM gold WHERE city_name = 'Lyon') GROUP BY ALL")
