@@ -67,8 +67,9 @@ def fake_name(c: Column | str, which: str = "last", names: Sequence[str] | None
     if names is None:
         names = LAST_NAMES if which == "last" else FIRST_NAMES
     pool = F.array(*[F.lit(n) for n in names])
-    index = (F.pmod(hash_seed(c, key), F.lit(len(names))) + F.lit(1)).cast("int")
-    return F.element_at(pool, index)
+    seed = hash_seed(c, key)
+    index = (F.pmod(seed, F.lit(len(names))) + F.lit(1)).cast("int")
+    return F.when(seed.isNotNull(), F.element_at(pool, index))
 
 
 def mask_phone(c: Column | str, keep: int = 2) -> Column:
