@@ -1,0 +1,50 @@
+"""Frequency sketches Spark does not ship: a mergeable Misra-Gries heavy-hitter summary.
+
+Each partition streams its Arrow batches through a summary of at most ``k`` counters. When a
+summary holds more than ``k`` keys, the (k+1)-th largest count is subtracted from every counter
+and non-positive counters are dropped; this keeps every estimate below the exact count by at
+most ``n / (k + 1)``, where n is the partition's row count. Partition summaries are then summed
+per key by an ordinary aggregation (at most k rows per partition), and the errors add up to at
+most ``N / (k + 1)`` over all N rows. Only the small summaries are shuffled, whatever the data
+size or the skew of its keys.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    ordered = counts.sort_values(ascending=False, kind="stable")
+    cut = ordered.iloc[k]
+    kept = ordered.iloc[:k] - cut
+    return kept[kept > 0]
+
+
+def heavy_hitters(df: DataFrame, column: str, k: int) -> DataFrame:
+    """Approximate counts ``(value, estimate)`` of the most frequent non-NULL values of ``column``.
+
+    Every estimate is at most the exact count and at least the exact count minus N / (k + 1).
+    Values absent from the result have an exact count of at most N / (k + 1).
+    """
+    key_type = df.schema[column].dataType
+    schema = T.StructType([T.StructField("value", key_type), T.StructField("estimate", T.LongType())])
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[column].value_counts(dropna=True).astype("int64")
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            summary = _reduce(summary, k)
+        if len(summary):
+            yield pd.DataFrame({"value": summary.index, "estimate": summary.values.astype("int64")})
+
+    partial = df.select(column).where(F.col(column).isNotNull()).mapInPandas(summarize, schema)
+    return partial.groupBy("value").agg(F.sum("estimate").cast("bigint").alias("estimate"))
