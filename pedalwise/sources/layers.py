@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType.fromDDL(
-    "run_id STRING, table_name STRING, row_count BIGINT, path STRING, committed_at TIMESTAMP_NTZ")
+    "run_id STRING, table_name STRING, row_count BIGINT, path STRING, format STRING, "
+    "committed_at TIMESTAMP_NTZ")
 
 
 def new_run_id() -> str:
@@ -68,6 +69,7 @@ class Run:
         self.area = area
         self.run_id = run_id
         self.written: dict[str, str] = {}
+        self.formats: dict[str, str] = {}
 
     def path(self, table_name: str) -> str:
         return f"{self.area.root}/runs/{self.run_id}/{table_name}"
@@ -79,9 +81,21 @@ class Run:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        return self.register(table_name, path)
+
+    def register(self, table_name: str, path: str, fmt: str = "parquet") -> str:
+        """Record a table this run wrote by other means (``fmt`` is parquet or csv)."""
         self.written[table_name] = path
+        self.formats[table_name] = fmt
         return path
 
+    def _read(self, table_name: str) -> DataFrame:
+        spark = self.area.spark
+        path = self.written[table_name]
+        if self.formats.get(table_name, "parquet") == "csv":
+            return spark.read.option("header", "true").option("multiLine", "false").csv(path)
+        return spark.read.parquet(path)
+
     def write_all(self, tables: Mapping[str, DataFrame], parallelism: int = 4) -> None:
         """Write several tables, submitting the independent write jobs concurrently."""
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -95,22 +109,22 @@ class Run:
         Counting the stored files (one job over Parquet metadata and row groups) reports what
         was written, not what a recomputation would give.
         """
-        spark = self.area.spark
-        parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+        parts = [self._read(name).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count")
-                 for name, path in self.written.items()]
+                 for name in self.written]
         return reduce(DataFrame.unionByName, parts)
 
     def commit(self) -> DataFrame:
         """Publish every table written by this run; returns ``table_name, row_count``."""
         counts = self.row_counts().collect()
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        entries = [(self.run_id, r["table_name"], int(r["row_count"]), self.written[r["table_name"]], now)
+        entries = [(self.run_id, r["table_name"], int(r["row_count"]), self.written[r["table_name"]],
+                    self.formats.get(r["table_name"], "parquet"), now)
                    for r in counts]
         spark = self.area.spark
         spark.createDataFrame(entries, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.area.commit_log)
-        return spark.createDataFrame([(name, count) for _, name, count, _, _ in entries],
+        return spark.createDataFrame([(name, count) for _, name, count, _, _, _ in entries],
                                      "table_name STRING, row_count BIGINT")
 
 
