@@ -13,9 +13,22 @@ MICROS_PER_MINUTE = 60_000_000
 _EPOCH = _dt.datetime(1970, 1, 1)
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone.
+
+    Built from the calendar day and the time of day, so no session time zone is involved:
+    differences stay exact across daylight-saving changes whatever the session zone.
+    """
+    ts = col(ts)
+    days = F.datediff(F.to_date(ts), F.lit(_EPOCH.date())).cast("long")
+    seconds = F.extract(F.lit("SECOND"), ts)  # seconds with six fractional digits
+    return (days * F.lit(86_400_000_000) + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("long") * F.lit(60_000_000) + (seconds * F.lit(1_000_000)).cast("long"))
+
+
 def duration_micros(start: Column | str, end: Column | str) -> Column:
     """Exact elapsed microseconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def duration_minutes(start: Column | str, end: Column | str) -> Column:
@@ -23,9 +36,10 @@ def duration_minutes(start: Column | str, end: Column | str) -> Column:
     return duration_micros(start, end) / F.lit(float(MICROS_PER_MINUTE))
 
 
-def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col(ts))
+def hour_start(ts: Column | str) -> Column:
+    """The timestamp truncated to its hour, kept without time zone."""
+    ts = col(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def add_seconds(ts: Column | str, seconds: Column | str) -> Column:

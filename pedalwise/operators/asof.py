@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalwise.functions.temporal import epoch_micros
+
 
 def asof_lookup(events: DataFrame, records: DataFrame, key: str, event_time: str,
                 record_time: str, rank: Column, bucket_unit: str = "hour") -> DataFrame:
@@ -69,7 +71,6 @@ def asof_lookup(events: DataFrame, records: DataFrame, key: str, event_time: str
 
 def latest_first(ts: str | Column, *tiebreaks: Column) -> Column:
     """Rank struct for :func:`asof_lookup`: the latest time first, then ``tiebreaks`` ascending."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    micros = epoch_micros(ts)
     fields: Sequence[Column] = [(-micros).alias("neg_time"), *tiebreaks]
     return F.struct(*fields)
