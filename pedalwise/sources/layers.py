@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType.fromDDL(
-    "run_id STRING, table_name STRING, row_count BIGINT, path STRING, format STRING, "
-    "committed_at TIMESTAMP_NTZ")
+COMMIT_SCHEMA = ("run_id STRING, table_name STRING, row_count BIGINT, path STRING, format STRING, "
+                 "committed_at TIMESTAMP_NTZ")
 
 
 def new_run_id() -> str:

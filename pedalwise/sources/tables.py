@@ -7,41 +7,40 @@ from pyspark.sql import types as T
 
 # Columns of each raw table as the cleaning jobs expect them. The raw layer declares no keys
 # or constraints, so every column is nullable.
+_L, _S, _I, _D = T.LongType(), T.StringType(), T.IntegerType(), T.DoubleType()
+_DATE, _TS, _MONEY = T.DateType(), T.TimestampNTZType(), T.DecimalType(12, 2)
+
+
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
+
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
-    "bike_stations": T.StructType.fromDDL(
-        "station_id BIGINT, station_name STRING, latitude STRING, longitude STRING, "
-        "capacity INT, city_id BIGINT"),
-    "bikes": T.StructType.fromDDL(
-        "bike_id BIGINT, bike_type STRING, model_name STRING, status STRING, "
-        "commissioning_date DATE"),
-    "user_accounts": T.StructType.fromDDL(
-        "user_id BIGINT, first_name STRING, last_name STRING, email STRING, birthdate STRING, "
-        "registration_date STRING, subscription_id BIGINT"),
-    "bike_rentals": T.StructType.fromDDL(
-        "rental_id BIGINT, bike_id BIGINT, user_id BIGINT, start_station_id BIGINT, "
-        "end_station_id BIGINT, start_t STRING, end_t STRING"),
-    "rentals_archive_2022": T.StructType.fromDDL(
-        "rental_id BIGINT, bike_id BIGINT, user_id BIGINT, start_t STRING, end_t STRING"),
-    "cities": T.StructType.fromDDL("city_id BIGINT, city_name STRING, region STRING"),
-    "weather_forecast_hourly": T.StructType.fromDDL(
-        "forecast_time TIMESTAMP_NTZ, city_id BIGINT, temperature_celsius DOUBLE, "
-        "precipitation_mm DOUBLE"),
-    "bike_maintenance_logs": T.StructType.fromDDL(
-        "log_id BIGINT, bike_id BIGINT, issue_description STRING, report_date STRING, "
-        "cost_eur DECIMAL(12,2)"),
-    "marketing_campaigns": T.StructType.fromDDL(
-        "campaign_id BIGINT, campaign_name STRING, start_date DATE, end_date DATE, "
-        "budget_eur DECIMAL(12,2)"),
-    "subscriptions": T.StructType.fromDDL(
-        "subscription_id BIGINT, subscription_type STRING, price_eur DECIMAL(12,2)"),
-    "user_session_logs": T.StructType.fromDDL(
-        "session_id BIGINT, user_id BIGINT, device_type STRING, login_time TIMESTAMP_NTZ, "
-        "duration_seconds INT"),
-    "daily_activity_summary_old": T.StructType.fromDDL(
-        "summary_date DATE, total_rentals INT, total_revenue_eur DECIMAL(12,2)"),
-    "customer_contacts": T.StructType.fromDDL(
-        "id_client STRING, nom STRING, prenom STRING, email STRING, telephone STRING, "
-        "ville STRING, code_postal STRING, montant_achat DOUBLE"),
+    "bike_stations": _schema(("station_id", _L), ("station_name", _S), ("latitude", _S),
+                             ("longitude", _S), ("capacity", _I), ("city_id", _L)),
+    "bikes": _schema(("bike_id", _L), ("bike_type", _S), ("model_name", _S), ("status", _S),
+                     ("commissioning_date", _DATE)),
+    "user_accounts": _schema(("user_id", _L), ("first_name", _S), ("last_name", _S), ("email", _S),
+                             ("birthdate", _S), ("registration_date", _S), ("subscription_id", _L)),
+    "bike_rentals": _schema(("rental_id", _L), ("bike_id", _L), ("user_id", _L), ("start_station_id", _L),
+                            ("end_station_id", _L), ("start_t", _S), ("end_t", _S)),
+    "rentals_archive_2022": _schema(("rental_id", _L), ("bike_id", _L), ("user_id", _L), ("start_t", _S),
+                                    ("end_t", _S)),
+    "cities": _schema(("city_id", _L), ("city_name", _S), ("region", _S)),
+    "weather_forecast_hourly": _schema(("forecast_time", _TS), ("city_id", _L), ("temperature_celsius", _D),
+                                       ("precipitation_mm", _D)),
+    "bike_maintenance_logs": _schema(("log_id", _L), ("bike_id", _L), ("issue_description", _S),
+                                     ("report_date", _S), ("cost_eur", _MONEY)),
+    "marketing_campaigns": _schema(("campaign_id", _L), ("campaign_name", _S), ("start_date", _DATE),
+                                   ("end_date", _DATE), ("budget_eur", _MONEY)),
+    "subscriptions": _schema(("subscription_id", _L), ("subscription_type", _S), ("price_eur", _MONEY)),
+    "user_session_logs": _schema(("session_id", _L), ("user_id", _L), ("device_type", _S),
+                                 ("login_time", _TS), ("duration_seconds", _I)),
+    "daily_activity_summary_old": _schema(("summary_date", _DATE), ("total_rentals", _I),
+                                          ("total_revenue_eur", _MONEY)),
+    "customer_contacts": _schema(("id_client", _S), ("nom", _S), ("prenom", _S), ("email", _S),
+                                 ("telephone", _S), ("ville", _S), ("code_postal", _S),
+                                 ("montant_achat", _D)),
 }
 
 # The eleven raw tables that the Silver layer cleans, in build order.

@@ -32,8 +32,8 @@ from pedalwise.plans.gold import GOLD_COLUMNS, GOLD_KEYS
 from pedalwise.plans.silver import silver_rentals
 from pedalwise.streaming.ingest import raw_file_stream
 
-LOG_SCHEMA = T.StructType.fromDDL("batch_id BIGINT, period DATE, groups_path STRING, members_path STRING")
-COMMIT_SCHEMA = T.StructType.fromDDL("batch_id BIGINT")
+LOG_SCHEMA = "batch_id BIGINT, period DATE, groups_path STRING, members_path STRING"
+COMMIT_SCHEMA = "batch_id BIGINT"
 GROUP_KEYS = [k for k in GOLD_KEYS if k != "rental_date"]
 
 
@@ -52,7 +52,7 @@ class GoldState:
     def commits_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def _log_table(self, path: str, schema: T.StructType) -> DataFrame:
+    def _log_table(self, path: str, schema: T.StructType | str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as exc:
@@ -72,7 +72,7 @@ class GoldState:
         latest = log.groupBy("period").agg(F.max("batch_id").alias("batch_id"))
         return log.join(latest, ["period", "batch_id"]).dropDuplicates(["period"])
 
-    def _read(self, files: list[str], schema: T.StructType) -> DataFrame:
+    def _read(self, files: list[str], schema: T.StructType | str) -> DataFrame:
         if not files:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*files)
@@ -119,7 +119,7 @@ class GoldState:
     def gold(self) -> DataFrame:
         """The stored Gold table, with the rounded mean computed from exact totals."""
         files = [r["groups_path"] for r in self.current_files().collect()]
-        schema = T.StructType.fromDDL(
+        schema = (
             "rental_date DATE, city_name STRING, station_name STRING, bike_type STRING, "
             "subscription_type STRING, total_rentals BIGINT, rows BIGINT, sum_micros BIGINT, unique_users BIGINT")
         groups = self._read(files, schema)
