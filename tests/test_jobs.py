@@ -115,7 +115,7 @@ def test_protect_customers_with_aliases_and_missing_columns(spark):
     # Made-up customer rows for the test.
     df = spark.createDataFrame([("7", "Dupont", "Anne", "06 11 22 33 44", "75001", "paris", "a@b.fr", 10.0),
                                 (None, None, None, None, None, None, None, None)],
-                               "id string, nom string, prénom string, phone string, cp string, city string, "
+                               "id string, nom string, `prénom` string, phone string, cp string, city string, "
                                "mail string, montant_achat double")
     with pytest.warns(UserWarning, match="absent"):
         out = protect_customers(df, "k")
