@@ -14,21 +14,17 @@ _EPOCH = _dt.datetime(1970, 1, 1)
 
 
 def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone.
-
-    Built from the calendar day and the time of day, so no session time zone is involved:
-    differences stay exact across daylight-saving changes whatever the session zone.
-    """
-    ts = col(ts)
-    days = F.datediff(F.to_date(ts), F.lit(_EPOCH.date())).cast("long")
-    seconds = F.extract(F.lit("SECOND"), ts)  # seconds with six fractional digits
-    return (days * F.lit(86_400_000_000) + F.hour(ts).cast("long") * F.lit(3_600_000_000)
-            + F.minute(ts).cast("long") * F.lit(60_000_000) + (seconds * F.lit(1_000_000)).cast("long"))
+    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone."""
+    return duration_micros(F.lit(_EPOCH).cast("timestamp_ntz"), ts)
 
 
 def duration_micros(start: Column | str, end: Column | str) -> Column:
-    """Exact elapsed microseconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
-    return epoch_micros(end) - epoch_micros(start)
+    """Exact elapsed microseconds from ``start`` to ``end`` (negative when ``end`` is earlier).
+
+    On timestamps without time zone Spark counts wall-clock microseconds, so the result does
+    not depend on the session time zone (no daylight-saving jumps).
+    """
+    return F.timestamp_diff("MICROSECOND", col(start), col(end))
 
 
 def duration_minutes(start: Column | str, end: Column | str) -> Column:
