@@ -39,6 +39,26 @@ def _repeated(table: str, check: str, df: DataFrame, keys: list[str]) -> DataFra
                     F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows")))
 
 
+def _trip_checks(table: str, trips: DataFrame) -> DataFrame:
+    """null_id, repeated_id and dropped_trip of a trip table in one scan.
+
+    Rows are grouped once by rental id (with their dropped-row count); every check is then a
+    sum over those groups, so the table is read once and shuffled once, as narrow pairs.
+    """
+    per_id = (trips.groupBy("rental_id")
+              .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("reason").isNotNull()).alias("_dropped")))
+    has_id = F.col("rental_id").isNotNull()
+    one = per_id.agg(
+        F.sum("_n").alias("total_rows"),
+        F.sum(F.when(~has_id, F.col("_n")).otherwise(0)).alias("null_id"),
+        F.sum(F.when(has_id & (F.col("_n") > 1), F.col("_n")).otherwise(0)).alias("repeated_id"),
+        F.sum("_dropped").alias("dropped_trip"))
+    return (one.unpivot(["total_rows"], ["null_id", "repeated_id", "dropped_trip"], "check_name", "bad_rows")
+            .select(F.lit(table).alias("table_name"), "check_name",
+                    F.coalesce("bad_rows", F.lit(0)).alias("bad_rows"),
+                    F.coalesce("total_rows", F.lit(0)).alias("total_rows")))
+
+
 def _bad_coordinate(c: str) -> Column:
     return F.col(c).isNull() | ~F.col(c).rlike(COORDINATE_PATTERN)
 
@@ -66,12 +86,7 @@ def raw_anomaly_profile(raw: RawTables) -> DataFrame:
         }),
     ]
     for table in ("bike_rentals", "rentals_archive_2022"):
-        trips = silver.trip_rule(raw.read(table))
-        parts += [
-            _checks(table, trips, {"null_id": F.col("rental_id").isNull(),
-                                   "dropped_trip": F.col("reason").isNotNull()}),
-            _repeated(table, "repeated_id", raw.read(table), ["rental_id"]),
-        ]
+        parts.append(_trip_checks(table, silver.trip_rule(raw.read(table))))
     parts += [
         _checks("cities", raw.cities, {"null_region": F.col("region").isNull()}),
         _checks("subscriptions", raw.subscriptions, {"null_type": F.col("subscription_type").isNull()}),

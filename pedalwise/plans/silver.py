@@ -271,6 +271,24 @@ def silver_daily_summary(raw: DataFrame) -> DataFrame:
                        "total_revenue_eur"))
 
 
+# Columns each large Silver table is sorted by within its files when stored: Parquet keeps
+# min/max statistics per row group, so readers filtering on time skip most of the files'
+# content. The sort is local to each write task (no shuffle).
+STORAGE_SORT = {
+    "bikes_rentals": ["start_time"],
+    "rental_archives_2022": ["start_time"],
+    "weather_forecast_hourly": ["date_time"],
+    "user_session_logs": ["start_time"],
+    "bike_maintenance_logs": ["maintenance_date"],
+}
+
+
+def for_storage(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Silver tables laid out for storage (see ``STORAGE_SORT``); rows and columns unchanged."""
+    return {name: (df.sortWithinPartitions(*STORAGE_SORT[name]) if name in STORAGE_SORT else df)
+            for name, df in tables.items()}
+
+
 def build_silver(raw: RawTables) -> dict[str, DataFrame]:
     """Every Silver table, keyed by its stored name; each depends on raw tables only."""
     return {

@@ -17,7 +17,7 @@ from pedalwise.operators.access import role_tables
 from pedalwise.operators.joins import enrich_rentals
 from pedalwise.plans.gold import GOLD_TABLE, gold_aggregate
 from pedalwise.plans.publication import GOLD_GRANTS, GOLD_ROW_POLICIES
-from pedalwise.plans.silver import build_silver
+from pedalwise.plans.silver import build_silver, for_storage
 from pedalwise.session import warehouse_root
 from pedalwise.sources.layers import OutputArea, materialize_layer
 from pedalwise.sources.tables import RawTables
@@ -33,13 +33,13 @@ def warehouse_area(spark: SparkSession) -> OutputArea:
 
 def silver_layer_build(spark: SparkSession, raw: RawTables, area: OutputArea) -> DataFrame:
     """Clean every raw table into its Silver table as one published snapshot."""
-    return materialize_layer(spark, area.root, build_silver(raw))
+    return materialize_layer(spark, area.root, for_storage(build_silver(raw)))
 
 
 def warehouse_full_refresh(spark: SparkSession, raw: RawTables, area: OutputArea) -> DataFrame:
     """Rebuild Silver, Gold and each role's Gold dataset as one published snapshot."""
     run = area.start_run()
-    run.write_all(build_silver(raw))
+    run.write_all(for_storage(build_silver(raw)))
     stored = {name: spark.read.parquet(path) for name, path in run.written.items()}
     enriched = enrich_rentals(stored["bikes_rentals"], stored["bikes"], stored["bikes_station"],
                               stored["cities"], stored["user_accounts"], stored["subscriptions"])
