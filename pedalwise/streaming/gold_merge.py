@@ -81,40 +81,51 @@ class GoldState:
         """Merge one batch of joined rentals into the state (no-op if the batch is committed)."""
         if self.is_committed(batch_id):
             return
+        # The batch is reused by three aggregations; it is cached for this call only and can be
+        # recomputed from the batch's own input files if an executor is lost.
         batch = (enriched.withColumn("rental_date", F.to_date("start_time"))
-                 .withColumn("period", F.trunc("rental_date", "month")))
+                 .withColumn("period", F.trunc("rental_date", "month"))).persist()
+        try:
+            touched = [r["period"] for r in batch.select("period").distinct().collect()]
+            if touched:
+                self._merge_periods(batch, batch_id, touched)
+        finally:
+            batch.unpersist()
+        self.spark.createDataFrame([(batch_id,)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.commits_path)
+
+    def _merge_periods(self, batch: DataFrame, batch_id: int, touched: list) -> None:
         contrib = (batch.groupBy(*GOLD_KEYS)
                    .agg(F.count("id").alias("total_rentals"), F.count(F.lit(1)).alias("rows"),
                         F.sum("duration_micros").alias("sum_micros")))
         pairs = batch.where(F.col("user_id").isNotNull()).select(*GOLD_KEYS, "user_id").distinct()
-        touched = [r["period"] for r in batch.select("period").distinct().collect()]
-        if touched:
-            current = self.current_files().where(F.col("period").isin(touched)).collect()
-            old_groups = self._read([r["groups_path"] for r in current], contrib.schema)
-            old_members = self._read([r["members_path"] for r in current], pairs.schema)
-            members = old_members.unionByName(pairs).distinct()
-            # Totals and rider counts meet in one grouping, which (unlike a join) matches NULL keys.
-            zero = F.lit(0).cast("bigint")
-            riders = members.groupBy(*GOLD_KEYS).agg(F.count(F.lit(1)).alias("unique_users"))
-            parts = [
-                old_groups.select(*GOLD_KEYS, "total_rentals", "rows", "sum_micros", zero.alias("unique_users")),
-                contrib.select(*GOLD_KEYS, "total_rentals", "rows", "sum_micros", zero.alias("unique_users")),
-                riders.select(*GOLD_KEYS, zero.alias("total_rentals"), zero.alias("rows"),
-                              zero.alias("sum_micros"), "unique_users"),
-            ]
-            groups = (reduce(DataFrame.unionByName, parts).groupBy(*GOLD_KEYS)
-                      .agg(*[F.sum(c).cast("bigint").alias(c)
-                             for c in ("total_rentals", "rows", "sum_micros", "unique_users")]))
-            attempt = f"{self.root}/batches/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-            (groups.withColumn("period_part", F.trunc("rental_date", "month"))
-             .write.partitionBy("period_part").parquet(f"{attempt}/groups"))
-            (members.withColumn("period_part", F.trunc("rental_date", "month"))
-             .write.partitionBy("period_part").parquet(f"{attempt}/members"))
-            entries = [(batch_id, d, f"{attempt}/groups/period_part={d.isoformat()}",
-                        f"{attempt}/members/period_part={d.isoformat()}") for d in touched]
-            self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self.spark.createDataFrame([(batch_id,)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.commits_path)
+        current = self.current_files().where(F.col("period").isin(touched)).collect()
+        old_groups = self._read([r["groups_path"] for r in current], contrib.schema)
+        old_members = self._read([r["members_path"] for r in current], pairs.schema)
+        attempt = f"{self.root}/batches/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+        # Members are stored first and read back, so the rider counts come from stored files
+        # rather than a second evaluation of the merge.
+        (old_members.unionByName(pairs).distinct()
+         .withColumn("period_part", F.trunc("rental_date", "month"))
+         .write.partitionBy("period_part").parquet(f"{attempt}/members"))
+        members = self.spark.read.parquet(f"{attempt}/members").drop("period_part")
+        # Totals and rider counts meet in one grouping, which (unlike a join) matches NULL keys.
+        zero = F.lit(0).cast("bigint")
+        riders = members.groupBy(*GOLD_KEYS).agg(F.count(F.lit(1)).alias("unique_users"))
+        parts = [
+            old_groups.select(*GOLD_KEYS, "total_rentals", "rows", "sum_micros", zero.alias("unique_users")),
+            contrib.select(*GOLD_KEYS, "total_rentals", "rows", "sum_micros", zero.alias("unique_users")),
+            riders.select(*GOLD_KEYS, zero.alias("total_rentals"), zero.alias("rows"),
+                          zero.alias("sum_micros"), "unique_users"),
+        ]
+        groups = (reduce(DataFrame.unionByName, parts).groupBy(*GOLD_KEYS)
+                  .agg(*[F.sum(c).cast("bigint").alias(c)
+                         for c in ("total_rentals", "rows", "sum_micros", "unique_users")]))
+        (groups.withColumn("period_part", F.trunc("rental_date", "month"))
+         .write.partitionBy("period_part").parquet(f"{attempt}/groups"))
+        entries = [(batch_id, d, f"{attempt}/groups/period_part={d.isoformat()}",
+                    f"{attempt}/members/period_part={d.isoformat()}") for d in touched]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def gold(self) -> DataFrame:
         """The stored Gold table, with the rounded mean computed from exact totals."""
