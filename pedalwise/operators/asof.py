@@ -21,7 +21,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalwise.functions.temporal import epoch_micros
+from pedalwise.functions.temporal import epoch_micros, hour_start
+
+
+def _bucket(c: Column, unit: str) -> Column:
+    if unit == "hour":
+        return hour_start(c)
+    if unit == "day":
+        return F.to_date(c)
+    return F.date_trunc(unit, c)
 
 
 def asof_lookup(events: DataFrame, records: DataFrame, key: str, event_time: str,
@@ -33,11 +41,11 @@ def asof_lookup(events: DataFrame, records: DataFrame, key: str, event_time: str
     """
     ev_cols = events.columns
     ev = (events.withColumn("_t", F.col(event_time))
-                .withColumn("_bucket", F.date_trunc(bucket_unit, F.col(event_time)))
+                .withColumn("_bucket", _bucket(F.col(event_time), bucket_unit))
                 .withColumn("_k", F.col(key)))
     rec = (records.where(F.col(key).isNotNull() & F.col(record_time).isNotNull())
                   .select(F.col(key).alias("_k"), F.col(record_time).alias("_t"),
-                          F.date_trunc(bucket_unit, F.col(record_time)).alias("_bucket"),
+                          _bucket(F.col(record_time), bucket_unit).alias("_bucket"),
                           rank.alias("_rank")))
     rank_type = rec.schema["_rank"].dataType
 
@@ -47,21 +55,22 @@ def asof_lookup(events: DataFrame, records: DataFrame, key: str, event_time: str
     for c in ev_cols:
         if c not in tagged_rec.columns:
             tagged_rec = tagged_rec.withColumn(c, F.lit(None).cast(events.schema[c].dataType))
-    both = tagged_ev.unionByName(tagged_rec.select(*tagged_ev.columns))
+    # One shuffle by (key, bucket) feeds both levels: the plan reuses this exchange, so the
+    # events are read and parsed once.
+    both = tagged_ev.unionByName(tagged_rec.select(*tagged_ev.columns)).repartition("_k", "_bucket")
     running = (Window.partitionBy("_k", "_bucket").orderBy("_t", "_is_event")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     in_bucket = (both.withColumn("_in_bucket", F.min("_rank").over(running))
                      .where(F.col("_is_event") == 1))
 
     # Level 2: best record of every earlier bucket, on a (key, bucket) grid.
-    rec_best = rec.groupBy("_k", "_bucket").agg(F.min("_rank").alias("_bucket_best"))
-    ev_buckets = (ev.where(F.col("_k").isNotNull()).select("_k", "_bucket").distinct()
-                    .withColumn("_has_event", F.lit(True)))
-    grid = (rec_best.join(ev_buckets, ["_k", "_bucket"], "full_outer"))
+    grid = (both.where(F.col("_k").isNotNull())
+            .groupBy("_k", "_bucket")
+            .agg(F.min("_rank").alias("_bucket_best"), F.max("_is_event").alias("_has_event")))
     earlier = (Window.partitionBy("_k").orderBy("_bucket")
                .rowsBetween(Window.unboundedPreceding, -1))
     prior = (grid.withColumn("_prior", F.min("_bucket_best").over(earlier))
-                 .where(F.col("_has_event"))
+                 .where(F.col("_has_event") == 1)
                  .select("_k", "_bucket", "_prior"))
 
     joined = in_bucket.join(prior, ["_k", "_bucket"], "left")
