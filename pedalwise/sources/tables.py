@@ -57,34 +57,31 @@ def table_path(base: str, name: str) -> str:
 
 
 def table_scan(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``base``, projected to its declared columns.
+    """Read raw table ``name`` from ``base`` with its declared columns and types.
 
-    Only the declared columns are selected, so Parquet reads just those; later projections
-    prune further. Types are checked against the declaration, so a schema drift upstream
-    fails here rather than deep inside a job.
+    Declaring the schema skips Parquet schema inference (a footer-reading job per table) and
+    projects the declared columns only; later projections prune further. A stored column whose
+    type differs from the declaration fails the read.
     """
-    df = spark.read.parquet(table_path(base, name))
     schema = RAW_SCHEMAS.get(name)
-    if schema is None:
-        return df
-    actual = {f.name: f.dataType for f in df.schema.fields}
-    wrong = [f.name for f in schema.fields if f.name in actual and actual[f.name] != f.dataType]
-    if wrong:
-        raise TypeError(f"table {name}: unexpected types for columns {wrong}")
-    return df.select(*[f.name for f in schema.fields if f.name in actual])
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(base, name))
 
 
 class RawTables:
-    """Lazy accessor for the raw tables stored under one folder."""
+    """Lazy accessor for the raw tables stored under one folder (one handle per table)."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return table_scan(self.spark, self.base, name)
+        return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return table_scan(self.spark, self.base, name)
+        if name not in self._tables:
+            self._tables[name] = table_scan(self.spark, self.base, name)
+        return self._tables[name]
