@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalwise.session import checkpoint_root
+
 
 def distinct_on(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """Keep one whole row per key: the first under ``order_by``.
@@ -36,8 +38,11 @@ def with_grand_total(df: DataFrame, column: str, alias: str = "grand_total") ->
     """Append the sum of ``column`` over all rows as a column.
 
     The total is a one-row aggregate joined back by broadcast, so no step gathers the rows
-    into a single partition (a window without partitioning would).
+    into a single partition (a window without partitioning would). ``df`` is checkpointed first
+    (to the session's checkpoint folder) so that it is computed once for both uses.
     """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
     total = df.agg(F.sum(column).alias(alias)).withColumn("_total_key", F.lit(0))
     return (df.withColumn("_total_key", F.lit(0))
               .join(F.broadcast(total), "_total_key").drop("_total_key"))

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from pedalwise.functions.temporal import MICROS_PER_MINUTE, duration_micros, exact_mean_minutes
 from pedalwise.operators.aggregation import share_pct, with_grand_total
 from pedalwise.operators.asof import asof_lookup, latest_first
-from pedalwise.operators.joins import bounded_broadcast
 from pedalwise.operators.ordering import asc_last, top_k, top_k_per_group
 from pedalwise.plans import silver
 from pedalwise.plans.gold import ENRICHED_CTES, enriched_from_raw, gold_daily_activity, gold_sql
 from pedalwise.plans.silver import (
-    SILVER_ARCHIVE_CTE, SILVER_BIKES_CTE, SILVER_CAMPAIGNS_CTE, SILVER_CITIES_CTE,
+    SILVER_ARCHIVE_CTE, SILVER_BIKES_CTE, SILVER_CAMPAIGNS_CTE,
     SILVER_MAINTENANCE_CTE, SILVER_RENTALS_CTE, SILVER_SESSIONS_CTE, SILVER_STATIONS_CTE,
     SILVER_USERS_CTE, SILVER_WEATHER_CTE, with_ctes,
 )
+from pedalwise.session import checkpoint_root
 from pedalwise.sources.tables import RawTables
 
 # Upper bound on distinct calendar days (years 1 to 9999), which makes a per-day table safe
@@ -38,8 +38,10 @@ def year_over_year_monthly_rentals(raw: RawTables) -> DataFrame:
     """Monthly rentals (current and archive pooled) against the same month a year earlier."""
     trips = (silver.silver_rentals(raw.bike_rentals).select("start_time")
              .unionByName(silver.silver_rental_archive(raw.rentals_archive_2022).select("start_time")))
+    # One row per month; checkpointed because it is joined to itself (one pass over the trips).
+    checkpoint_root(raw.spark)
     monthly = (trips.groupBy(F.trunc(F.to_date("start_time"), "month").alias("month"))
-               .agg(F.count(F.lit(1)).alias("rentals")))
+               .agg(F.count(F.lit(1)).alias("rentals")).checkpoint())
     earlier = monthly.select(F.add_months("month", 12).alias("month"),
                              F.col("rentals").alias("previous_year_rentals"))
     return (monthly.join(earlier, "month", "left")
@@ -102,10 +104,15 @@ def campaign_period_rentals(raw: RawTables) -> DataFrame:
     day and campaign date, with a running total. Each campaign then needs two equality lookups
     (running total at its last day and just before its first day) instead of a range join. The
     calendar has at most one row per calendar day -- a bound independent of data volume -- and
-    is broadcast behind a size check.
+    is broadcast.
+
+    The per-day counts are checkpointed: they feed both the calendar's span and its running
+    total, and the checkpoint keeps that to a single pass over the rentals.
     """
+    checkpoint_root(raw.spark)
     daily = (silver.silver_rentals(raw.bike_rentals)
-             .groupBy(F.to_date("start_time").alias("day")).agg(F.count(F.lit(1)).alias("_n")))
+             .groupBy(F.to_date("start_time").alias("day")).agg(F.count(F.lit(1)).alias("_n"))
+             .checkpoint())
     campaigns = silver.silver_campaigns(raw.marketing_campaigns)
     dates = (daily.select("day")
              .unionByName(campaigns.select(F.col("start_date").alias("day")))
@@ -119,7 +126,10 @@ def campaign_period_rentals(raw: RawTables) -> DataFrame:
                 .withColumn("_cum", F.sum("_n").over(running))
                 .withColumn("_before", F.col("_cum") - F.col("_n"))
                 .select("day", "_cum", "_before"))
-    calendar = bounded_broadcast(calendar, MAX_CALENDAR_DAYS)
+    # At most one row per calendar day between the first and last date (MAX_CALENDAR_DAYS for
+    # any valid dates), so the broadcast is bounded by construction; a runtime count would cost
+    # an extra pass over the rentals.
+    calendar = F.broadcast(calendar)
     first = calendar.select(F.col("day").alias("start_date"), F.col("_before").alias("_lo_before"))
     last = calendar.select(F.col("day").alias("end_date"), F.col("_cum").alias("_hi_cum"))
     valid = F.col("end_date").isNotNull() & (F.col("end_date") >= F.col("start_date"))

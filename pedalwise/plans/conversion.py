@@ -6,7 +6,6 @@ import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pedalwise.operators.cleaning import select_by_type
 from pedalwise.sources.csv import csv_scan, csv_scan_columns

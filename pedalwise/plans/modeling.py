@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pedalwise.functions.temporal import MICROS_PER_MINUTE, duration_micros
 from pedalwise.plans import silver
 from pedalwise.plans.analytics import age_in_years
+from pedalwise.session import checkpoint_root
 from pedalwise.sources.tables import RawTables
 
 # Forecast values outside these bounds are sentinels or sensor errors, not weather.
@@ -54,9 +55,12 @@ def weather_demand_model(raw: RawTables) -> DataFrame:
     weather = daily_city_weather(silver.silver_weather(raw.weather_forecast_hourly))
     stations = silver.silver_stations(raw.bike_stations, raw.cities)
     rentals = daily_city_rentals(silver.silver_rentals(raw.bike_rentals), stations)
+    # One row per city-day; checkpointed because fitting and scoring both read it.
+    checkpoint_root(raw.spark)
     days = (weather.join(rentals, ["day", "city_id"], "left")
             .withColumn("weekend", (F.dayofweek("day").isin(1, 7)).cast("double"))
-            .withColumn("city_key", F.col("city_id").cast("string")))
+            .withColumn("city_key", F.col("city_id").cast("string"))
+            .checkpoint())
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="city_key", outputCol="city_index", handleInvalid="keep"),
         OneHotEncoder(inputCols=["city_index"], outputCols=["city_vector"], handleInvalid="keep"),
@@ -108,7 +112,9 @@ def rider_segments(raw: RawTables, k: int = 5, seed: int = 7) -> DataFrame:
 
     A missing age is replaced by the median age so that such riders still get a segment.
     """
-    features = rider_features(raw)
+    # One row per rider; checkpointed because every pipeline stage is fitted over it.
+    checkpoint_root(raw.spark)
+    features = rider_features(raw).checkpoint()
     filled = (features.withColumn("age_value", F.col("age").cast("double"))
               .withColumn("plan_key", F.coalesce(F.col("sub_id").cast("string"), F.lit("none"))))
     pipeline = Pipeline(stages=[

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalwise.operators.access import role_rows, role_tables
+from pedalwise.operators.access import role_predicate, role_tables
 from pedalwise.plans.gold import GOLD_COLUMNS, GOLD_TABLE, gold_daily_activity, gold_sql
-from pedalwise.session import warehouse_root
+from pedalwise.session import checkpoint_root, warehouse_root
 from pedalwise.sources.layers import OutputArea
 from pedalwise.sources.tables import RawTables
 
@@ -29,10 +28,14 @@ GOLD_ROLES = ("marketing_user", "manager_lyon")
 
 
 def gold_rows_by_role(gold: DataFrame, roles=GOLD_ROLES, policies=GOLD_ROW_POLICIES) -> DataFrame:
-    """One row per (role, Gold row the role may see), role first."""
-    views = [role_rows(gold, role, GOLD_TABLE, policies).select(F.lit(role).alias("role"), *GOLD_COLUMNS)
-             for role in roles]
-    return reduce(DataFrame.unionByName, views)
+    """One row per (role, Gold row the role may see), role first.
+
+    One pass over Gold: each row carries the list of roles whose predicate accepts it and is
+    repeated once per such role.
+    """
+    seen_by = F.array(*[F.when(F.coalesce(role_predicate(role, GOLD_TABLE, policies), F.lit(False)),
+                               F.lit(role)) for role in roles])
+    return (gold.select(F.explode(F.array_compact(seen_by)).alias("role"), *GOLD_COLUMNS))
 
 
 def role_access_audit(gold: DataFrame, roles=GOLD_ROLES, policies=GOLD_ROW_POLICIES) -> DataFrame:
@@ -75,7 +78,9 @@ def run_role_access_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_gold_role_publication(spark: SparkSession, source: str) -> DataFrame:
-    gold = gold_daily_activity(RawTables(spark, source))
+    checkpoint_root(spark)
+    # Computed once and reused by every role's dataset.
+    gold = gold_daily_activity(RawTables(spark, source)).checkpoint()
     return publish_for_roles(spark, {GOLD_TABLE: gold}, publication_area(spark))
 
 

@@ -20,7 +20,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 COMMIT_SCHEMA = ("run_id STRING, table_name STRING, row_count BIGINT, path STRING, format STRING, "
                  "committed_at TIMESTAMP_NTZ")
@@ -95,7 +94,7 @@ class Run:
             return spark.read.option("header", "true").option("multiLine", "false").csv(path)
         return spark.read.parquet(path)
 
-    def write_all(self, tables: Mapping[str, DataFrame], parallelism: int = 4) -> None:
+    def write_all(self, tables: Mapping[str, DataFrame], parallelism: int = 8) -> None:
         """Write several tables, submitting the independent write jobs concurrently."""
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             futures = [pool.submit(self.write, name, df) for name, df in tables.items()]
@@ -128,7 +127,7 @@ class Run:
 
 
 def materialize_layer(spark: SparkSession, root: str, tables: Mapping[str, DataFrame],
-                      parallelism: int = 4) -> DataFrame:
+                      parallelism: int = 8) -> DataFrame:
     """Write ``tables`` as one fresh, atomically published snapshot of area ``root``."""
     run = OutputArea(spark, root).start_run()
     run.write_all(tables, parallelism)

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from pedalwise.operators.joins import enrich_rentals
 from pedalwise.plans import silver
