@@ -28,6 +28,18 @@ def group_count(df: DataFrame, keys: Sequence[str | Column], column: str | None
     return df.groupBy(*keys).agg(measure.alias(alias))
 
 
+def group_avg_rounded(df: DataFrame, keys: Sequence[str | Column], column: str, places: int = 2,
+                      alias: str = "average") -> DataFrame:
+    """Mean of ``column`` per group, rounded half away from zero to ``places`` decimals.
+
+    The mean is taken over a decimal copy of the values, so ties such as 1.005 round up as
+    written rather than as their nearest binary double. For durations, prefer the exact
+    microsecond form in ``functions.temporal.rounded_mean_minutes``.
+    """
+    exact = F.avg(F.col(column).cast("decimal(38,12)"))
+    return df.groupBy(*keys).agg(F.round(exact, places).cast("double").alias(alias))
+
+
 def group_count_distinct(df: DataFrame, keys: Sequence[str | Column], column: str,
                          alias: str = "distinct_count") -> DataFrame:
     """Exact count of distinct non-NULL values per group."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pedalwise.plans.privacy import customer_column_policy, customer_view, protect_customers, role_slug
 from pedalwise.session import checkpoint_root
 from pedalwise.sources.csv import csv_sink, read_csv_with_fallback
-from pedalwise.sources.layers import OutputArea
+from pedalwise.sources.layers import OutputArea, Run
 
 # Typed columns of a customer export; every other column stays text.
 CUSTOMER_TYPES = {"montant_achat": "double"}
@@ -21,6 +21,19 @@ def read_customer_csv(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
     return read_csv_with_fallback(spark, path, CUSTOMER_TYPES)
 
 
+def export_role_views(protected: DataFrame, run: Run) -> dict[str, str]:
+    """Write each role's view of a protected customer table as a header CSV.
+
+    Files are named ``clients_data_view_<role slug>`` inside the run's folder; a failing export
+    raises. Returns the written paths by file name.
+    """
+    written = {}
+    for role in customer_column_policy(protected):
+        name = VIEW_PREFIX + role_slug(role)
+        written[name] = run.register(name, csv_sink(customer_view(protected, role), run.path(name)), "csv")
+    return written
+
+
 def customer_protection_export(spark: SparkSession, csv_path: str, area_root: str, key: str | bytes) -> DataFrame:
     """Read, protect and export a customer file: the protected file plus one file per role.
 
@@ -36,9 +49,7 @@ def customer_protection_export(spark: SparkSession, csv_path: str, area_root: st
     run = OutputArea(spark, area_root).start_run()
     path = csv_sink(protected, run.path(PROTECTED_FILE))
     run.register(PROTECTED_FILE, path, "csv")
-    for role in customer_column_policy(protected):
-        name = VIEW_PREFIX + role_slug(role)
-        run.register(name, csv_sink(customer_view(protected, role), run.path(name)), "csv")
+    export_role_views(protected, run)
     run.commit()
     stored, _ = read_csv_with_fallback(spark, path, CUSTOMER_TYPES)
     return stored

@@ -112,3 +112,11 @@ def test_select_by_type(spark):
     assert select_by_type(df) == ("d", "i")
     with pytest.raises(ValueError):
         select_by_type(df.select("s"))
+
+
+def test_group_avg_rounded_half_up(spark):
+    from pedalwise.operators.aggregation import group_avg_rounded
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 1.01), ("b", -1.005), ("c", None)], "k string, v double")
+    got = {r.k: r.average for r in group_avg_rounded(df, ["k"], "v").collect()}
+    assert got == {"a": 1.01, "b": -1.01, "c": None}
