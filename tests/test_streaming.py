@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from pedalwise.plans.silver import silver_rentals
 from pedalwise.sources.tables import RAW_SCHEMAS
 from pedalwise.streaming.counts import station_departures
@@ -42,3 +44,35 @@ def test_ingest_and_counts_survive_restart(spark, scratch_dir):
         key = (r.station_start_id, r.start_time.replace(minute=0, second=0, microsecond=0))
         exact[key] = exact.get(key, 0) + 1
     assert {(r.station_start_id, r.hour_start): r.departures for r in counts.collect()} == exact
+
+
+def test_gold_merge_replays_an_uncommitted_batch_exactly_once(spark, scratch_dir):
+    from pedalwise.operators.joins import enrich_rentals
+    from pedalwise.plans import silver as s
+    from pedalwise.plans.gold import gold_aggregate
+    from pedalwise.streaming.gold_merge import GoldState
+
+    # Made-up dimension and rental rows for the test.
+    def t(name, rows):
+        return spark.createDataFrame(rows, RAW_SCHEMAS[name])
+
+    cities = t("cities", [(1, "Lyon", "R"), (2, None, "R")])
+    dims = dict(bikes=s.silver_bikes(t("bikes", [(7, "E-bike", "m", None, None), (8, None, "m", None, None)])),
+                stations=s.silver_stations(t("bike_stations", [(1, "Gare", "45", "4", 1, 1), (2, "Quai", "45", "4", 1, 2)]), cities),
+                cities=s.silver_cities(cities),
+                users=s.silver_users(t("user_accounts", [(9, "a", "b", "e", "1990-01-01", None, 3),
+                                                         (10, "a", "b", "e", "1990-01-01", None, 3)])),
+                subscriptions=s.silver_subscriptions(t("subscriptions", [(3, None, None)])))
+    b1 = rental_rows(100, 9, 6) + [(500, 8, 10, 2, 1, "2023-05-31 23:00:00", "2023-05-31 23:30:00")]
+    b2 = rental_rows(200, 7, 5) + [(501, 8, 9, 2, 1, "2023-05-31 22:00:00", "2023-05-31 22:45:00")]  # late, earlier month
+    frames = [enrich_rentals(s.silver_rentals(t("bike_rentals", rows)), **dims) for rows in (b1, b2)]
+    state = GoldState(spark, os.path.join(scratch_dir, "gold_state"))
+    state.merge(frames[0], 0)
+    # Batch 1 stops after writing its files and log entries, before its commit row.
+    batch = frames[1].withColumn("rental_date", F.to_date("start_time")).withColumn("period", F.trunc("rental_date", "month"))
+    state._merge_periods(batch, 1, [r["period"] for r in batch.select("period").distinct().collect()])
+    assert sorted(map(tuple, state.gold().collect())) == sorted(map(tuple, gold_aggregate(frames[0]).collect()))
+    state.merge(frames[1], 1)          # the replay after the restart
+    state.merge(frames[1], 1)          # a second delivery of a committed batch is ignored
+    everything = enrich_rentals(s.silver_rentals(t("bike_rentals", b1 + b2)), **dims)
+    assert sorted(map(tuple, state.gold().collect())) == sorted(map(tuple, gold_aggregate(everything).collect()))
