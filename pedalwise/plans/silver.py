@@ -9,6 +9,8 @@ the Silver table it explains.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from pedalwise.operators.joins import drop_orphans
 from pedalwise.sources.tables import RawTables
 
 MIN_TRIP_MINUTES = 2
+_OBSERVATIONS = itertools.count()
 BIRTH_YEAR_AFTER = 1920
 UNKNOWN_REGION = "Region Inconnue"
 DEFAULT_PLAN = "Standard"
@@ -158,10 +161,16 @@ def trip_rule(raw: DataFrame) -> DataFrame:
 
 
 def _kept_trips(raw: DataFrame) -> DataFrame:
-    typed = _typed_trips(raw)
-    micros = duration_micros("_start", "_end")
-    return (typed.withColumn("_micros", micros)
-                 .where(F.col("_micros") >= F.lit(MIN_TRIP_MINUTES * MICROS_PER_MINUTE)))
+    """Raw trips with parsed ``_start``, ``_end`` and ``_micros``, filtered by the trip rule.
+
+    An observation point (recording how many raw trips were read, under a name starting with
+    ``raw_trips_read``) sits between the parsing projection and the filter. The optimizer does not
+    push filters through it, so each timestamp is parsed once per row instead of once in the
+    filter and again in the projection.
+    """
+    typed = _typed_trips(raw).withColumn("_micros", duration_micros("_start", "_end"))
+    observed = typed.observe(f"raw_trips_read_{next(_OBSERVATIONS)}", F.count(F.lit(1)).alias("rows"))
+    return observed.where(F.col("_micros") >= F.lit(MIN_TRIP_MINUTES * MICROS_PER_MINUTE))
 
 
 def _minutes(micros: str) -> Column:
