@@ -64,9 +64,10 @@ def _typed_stations(raw: DataFrame) -> DataFrame:
 
 
 def _station_survivor_order() -> list[Column]:
-    # Lowest id first (NULL last), then smallest coordinates, then the largest capacity.
+    # Lowest id first (NULL last), then smallest coordinates, then the largest capacity after
+    # its NULL-to-0 default.
     return [F.asc_nulls_last("station_id"), F.asc_nulls_last("_lat"), F.asc_nulls_last("_lon"),
-            F.desc_nulls_last("capacity")]
+            F.coalesce(F.col("capacity"), F.lit(0)).desc()]
 
 
 def station_rule(raw: DataFrame, cities: DataFrame) -> DataFrame:
@@ -392,14 +393,14 @@ silver_stations AS (
     SELECT station_id, station_name,
            CASE WHEN regexp_full_match(latitude, '[0-9.-]+') THEN try_cast(latitude AS DECIMAL(18,8)) END AS latitude,
            CASE WHEN regexp_full_match(longitude, '[0-9.-]+') THEN try_cast(longitude AS DECIMAL(18,8)) END AS longitude,
-           COALESCE(capacity, 0) AS capacity, city_id, capacity AS raw_capacity
+           COALESCE(capacity, 0) AS capacity, city_id
     FROM bike_stations
     WHERE station_name IS NOT NULL AND city_id IN (SELECT city_id FROM cities WHERE city_id IS NOT NULL)
   ) s
   WHERE latitude IS NOT NULL AND longitude IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY station_name, city_id
         ORDER BY station_id ASC NULLS LAST, latitude ASC NULLS LAST, longitude ASC NULLS LAST,
-                 raw_capacity DESC NULLS LAST) = 1
+                 capacity DESC) = 1
 )"""
 
 SILVER_BIKES_CTE = f"""
