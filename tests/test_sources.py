@@ -70,3 +70,18 @@ def test_output_area_publishes_whole_runs(spark, scratch_dir):
     published = {r.table_name: r.row_count for r in area.committed().collect()}
     assert published == {"t1": 5}                          # t2 is no longer published
     assert area.read("t1").count() == 5
+
+
+def test_conversion_job(spark, scratch_dir):
+    from pedalwise.plans.conversion import convert_and_compare
+
+    df = spark.range(3000).select(F.col("id").alias("n"), F.concat(F.lit("row "), F.col("id")).alias("label"),
+                                  (F.col("id") / 7).alias("ratio"))
+    csv_path = csv_sink(df, os.path.join(scratch_dir, "source_csv"))
+    rows = {r.dataset: r for r in convert_and_compare(spark, csv_path, os.path.join(scratch_dir, "converted")).collect()}
+    assert set(rows) == {"csv", "parquet_none", "parquet_snappy", "parquet_zstd"}
+    assert all(r.row_count == 3000 for r in rows.values())
+    base = rows["csv"].size_mb
+    for r in rows.values():
+        assert abs(r.reduction_pct - (1 - r.size_mb / base) * 100) < 1e-9
+    assert rows["csv"].reduction_pct == 0.0
