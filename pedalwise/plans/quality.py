@@ -20,7 +20,7 @@ from pedalwise.sources.layers import OutputArea
 from pedalwise.sources.tables import RawTables
 
 
-def _checks(table: str, df: DataFrame, checks: dict[str, Column]) -> DataFrame:
+def _single_pass_checks(table: str, df: DataFrame, checks: dict[str, Column]) -> DataFrame:
     """One row per check: table_name, check_name, bad_rows, total_rows (single pass)."""
     aggs = [F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks.items()]
     one = df.agg(F.count(F.lit(1)).alias("total_rows"), *aggs)
@@ -69,18 +69,18 @@ def raw_anomaly_profile(raw: RawTables) -> DataFrame:
     city_ids = raw.cities.select(F.col("city_id").alias("_cid")).where(F.col("_cid").isNotNull()).distinct()
     stations_known = stations.join(city_ids, stations["city_id"] == city_ids["_cid"], "left")
     parts = [
-        _checks("bike_stations", stations_known, {
+        _single_pass_checks("bike_stations", stations_known, {
             "null_name": F.col("station_name").isNull(),
             "bad_coordinate": _bad_coordinate("latitude") | _bad_coordinate("longitude"),
             "unknown_city": F.col("_cid").isNull(),
         }),
         _repeated("bike_stations", "duplicate_name_city", stations, ["station_name", "city_id"]),
-        _checks("bikes", raw.bikes, {
+        _single_pass_checks("bikes", raw.bikes, {
             "null_id": F.col("bike_id").isNull(),
             "variant_type": F.col("bike_type").isNotNull()
                             & (F.col("bike_type") != standardize_category("bike_type")),
         }),
-        _checks("user_accounts", raw.user_accounts, {
+        _single_pass_checks("user_accounts", raw.user_accounts, {
             "null_id": F.col("user_id").isNull(),
             "bad_birthdate": F.col("birthdate").isNull() | ~F.col("birthdate").rlike(ISO_DATE_PATTERN),
         }),
@@ -88,14 +88,14 @@ def raw_anomaly_profile(raw: RawTables) -> DataFrame:
     for table in ("bike_rentals", "rentals_archive_2022"):
         parts.append(_trip_checks(table, silver.trip_rule(raw.read(table))))
     parts += [
-        _checks("cities", raw.cities, {"null_region": F.col("region").isNull()}),
-        _checks("subscriptions", raw.subscriptions, {"null_type": F.col("subscription_type").isNull()}),
-        _checks("weather_forecast_hourly", raw.weather_forecast_hourly,
+        _single_pass_checks("cities", raw.cities, {"null_region": F.col("region").isNull()}),
+        _single_pass_checks("subscriptions", raw.subscriptions, {"null_type": F.col("subscription_type").isNull()}),
+        _single_pass_checks("weather_forecast_hourly", raw.weather_forecast_hourly,
                 {"null_precipitation": F.col("precipitation_mm").isNull()}),
-        _checks("bike_maintenance_logs", raw.bike_maintenance_logs,
+        _single_pass_checks("bike_maintenance_logs", raw.bike_maintenance_logs,
                 {"bad_report_date": F.col("report_date").isNotNull() & to_day("report_date").isNull()}),
-        _checks("user_session_logs", raw.user_session_logs, {"null_device": F.col("device_type").isNull()}),
-        _checks("marketing_campaigns", raw.marketing_campaigns, {"null_budget": F.col("budget_eur").isNull()}),
+        _single_pass_checks("user_session_logs", raw.user_session_logs, {"null_device": F.col("device_type").isNull()}),
+        _single_pass_checks("marketing_campaigns", raw.marketing_campaigns, {"null_budget": F.col("budget_eur").isNull()}),
     ]
     return reduce(DataFrame.unionByName, parts).select(
         "table_name", "check_name", F.col("bad_rows").cast("bigint"), F.col("total_rows").cast("bigint"))
