@@ -365,7 +365,7 @@ ORDER BY rentals DESC, bike_id LIMIT 10"""
 
 MAINTENANCE_COST_BY_BIKE_TYPE_SQL = with_ctes(SILVER_MAINTENANCE_CTE, SILVER_BIKES_CTE) + """
 SELECT b.bike_type, COUNT(*) AS tickets, COUNT(DISTINCT m.bike_id) AS distinct_bikes,
-       SUM(m.cost_eur) AS total_cost_eur, CAST(COUNT(*) AS DOUBLE) / COUNT(DISTINCT m.bike_id) AS tickets_per_bike
+       CAST(SUM(m.cost_eur) AS DECIMAL(22,2)) AS total_cost_eur, CAST(COUNT(*) AS DOUBLE) / COUNT(DISTINCT m.bike_id) AS tickets_per_bike
 FROM silver_maintenance m JOIN silver_bikes b ON m.bike_id = b.bike_id GROUP BY b.bike_type"""
 
 DAILY_WEATHER_VS_RENTALS_SQL = with_ctes(SILVER_RENTALS_CTE, SILVER_STATIONS_CTE, SILVER_WEATHER_CTE) + """

@@ -10,17 +10,30 @@ TABLES = ["bike_stations", "bikes", "user_accounts", "bike_rentals", "rentals_ar
           "subscriptions", "user_session_logs", "customer_contacts"]
 
 
-def duckdb_rows(sql: str, base: str):
+SPARK_TO_DUCKDB = {"bigint": "BIGINT", "int": "INTEGER", "string": "VARCHAR", "double": "DOUBLE",
+                   "date": "DATE", "timestamp_ntz": "TIMESTAMP", "boolean": "BOOLEAN"}
+
+
+def duckdb_relation(sql: str, base: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         p = os.path.join(base, f"{t}.parquet")
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    rel = con.sql(sql)
+    return con.sql(sql)
+
+
+def duckdb_rows(sql: str, base: str):
+    rel = duckdb_relation(sql, base)
     return rel.columns, rel.fetchall()
 
 
+def spark_type_as_duckdb(field) -> str:
+    name = field.dataType.simpleString()
+    return SPARK_TO_DUCKDB.get(name, name.upper())
+
+
 def _norm(v):
     if v is None:
         return (0, "")
@@ -42,8 +55,10 @@ def normalize(rows):
 
 
 def assert_matches(spark_df, sql: str, base: str):
-    cols, expected = duckdb_rows(sql, base)
+    rel = duckdb_relation(sql, base)
+    cols, types, expected = rel.columns, [str(t) for t in rel.types], rel.fetchall()
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
+    assert [spark_type_as_duckdb(f) for f in spark_df.schema.fields] == types, (spark_df.schema, types)
     got = [tuple(r) for r in spark_df.collect()]
     assert len(got) == len(expected), (len(got), len(expected))
     g, e = normalize(got), normalize(expected)
