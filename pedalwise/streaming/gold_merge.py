@@ -3,16 +3,17 @@
 The stored Gold state is split into periods (calendar months of ``rental_date``). For each
 micro-batch only the periods the batch touches are re-merged: the previous state of those
 periods is read, combined with the batch's contributions and written as new files under the
-batch's own folder. An append-only log records, per batch, which files now hold each touched
-period, and a batch is published by one final commit row. Readers take, for every period, the
-files of the latest committed batch that touched it. Consequences:
+batch's own folder. The batch is then published by appending its rows to an append-only log --
+one file per batch, so it appears whole or not at all -- naming the files that now hold each
+touched period. Readers take, for every period, the files of the latest logged batch that
+touched it. Consequences:
 
 * late rentals simply touch an older period, which is re-merged like any other;
 * exact distinct riders across batches come from a per-date table of distinct (group, rider)
   pairs kept next to the group totals, and the mean duration is rounded only at read time from
   exact microsecond sums, never from rounded partial means;
-* a replayed batch whose commit row exists is skipped, and an interrupted attempt is never
-  visible (its files are not in a committed log entry), so restarts neither lose nor double-count;
+* a replayed batch that is already in the log is skipped, and an interrupted attempt is never
+  visible (its files are named by no log row), so restarts neither lose nor double-count;
 * the work per batch grows with the periods it touches, not with the size of the stored table.
 """
 
@@ -33,7 +34,6 @@ from pedalwise.plans.silver import silver_rentals
 from pedalwise.streaming.ingest import raw_file_stream
 
 LOG_SCHEMA = "batch_id BIGINT, period DATE, groups_path STRING, members_path STRING"
-COMMIT_SCHEMA = "batch_id BIGINT"
 GROUP_KEYS = [k for k in GOLD_KEYS if k != "rental_date"]
 
 
@@ -48,10 +48,6 @@ class GoldState:
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/_commits"
-
     def _log_table(self, path: str, schema: T.StructType | str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(path)
@@ -60,15 +56,13 @@ class GoldState:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def _committed_ids(self) -> DataFrame:
-        return self._log_table(self.commits_path, COMMIT_SCHEMA).distinct()
-
     def is_committed(self, batch_id: int) -> bool:
-        return self._committed_ids().where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        log = self._log_table(self.log_path, LOG_SCHEMA)
+        return log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def current_files(self) -> DataFrame:
-        """Per period, the files of the latest committed batch that touched it."""
-        log = self._log_table(self.log_path, LOG_SCHEMA).join(self._committed_ids(), "batch_id")
+        """Per period, the files of the latest logged batch that touched it."""
+        log = self._log_table(self.log_path, LOG_SCHEMA).where(F.col("period").isNotNull())
         latest = log.groupBy("period").agg(F.max("batch_id").alias("batch_id"))
         return log.join(latest, ["period", "batch_id"]).dropDuplicates(["period"])
 
@@ -78,7 +72,7 @@ class GoldState:
         return self.spark.read.schema(schema).parquet(*files)
 
     def merge(self, enriched: DataFrame, batch_id: int) -> None:
-        """Merge one batch of joined rentals into the state (no-op if the batch is committed)."""
+        """Merge one batch of joined rentals into the state (no-op if the batch is already logged)."""
         if self.is_committed(batch_id):
             return
         # The batch is reused by three aggregations; it is cached for this call only and can be
@@ -87,14 +81,15 @@ class GoldState:
                  .withColumn("period", F.trunc("rental_date", "month"))).persist()
         try:
             touched = [r["period"] for r in batch.select("period").distinct().collect()]
-            if touched:
-                self._merge_periods(batch, batch_id, touched)
+            entries = self._merge_periods(batch, batch_id, touched) if touched else []
         finally:
             batch.unpersist()
-        self.spark.createDataFrame([(batch_id,)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.commits_path)
+        # Publishing: one single-file append; a batch that touched nothing logs one empty row.
+        rows = entries or [(batch_id, None, None, None)]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
-    def _merge_periods(self, batch: DataFrame, batch_id: int, touched: list) -> None:
+    def _merge_periods(self, batch: DataFrame, batch_id: int, touched: list) -> list[tuple]:
+        """Write the merged state of the touched periods; returns the log rows naming the files."""
         contrib = (batch.groupBy(*GOLD_KEYS)
                    .agg(F.count("id").alias("total_rentals"), F.count(F.lit(1)).alias("rows"),
                         F.sum("duration_micros").alias("sum_micros")))
@@ -123,9 +118,8 @@ class GoldState:
                          for c in ("total_rentals", "rows", "sum_micros", "unique_users")]))
         (groups.withColumn("period_part", F.trunc("rental_date", "month"))
          .write.partitionBy("period_part").parquet(f"{attempt}/groups"))
-        entries = [(batch_id, d, f"{attempt}/groups/period_part={d.isoformat()}",
-                    f"{attempt}/members/period_part={d.isoformat()}") for d in touched]
-        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        return [(batch_id, d, f"{attempt}/groups/period_part={d.isoformat()}",
+                 f"{attempt}/members/period_part={d.isoformat()}") for d in touched]
 
     def gold(self) -> DataFrame:
         """The stored Gold table, with the rounded mean computed from exact totals."""
