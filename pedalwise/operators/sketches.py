@@ -19,15 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="stable")
-    cut = ordered.iloc[k]
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0]
-
-
 def heavy_hitters(df: DataFrame, column: str, k: int) -> DataFrame:
     """Approximate counts ``(value, estimate)`` of the most frequent non-NULL values of ``column``.
 
@@ -37,12 +28,20 @@ def heavy_hitters(df: DataFrame, column: str, k: int) -> DataFrame:
     key_type = df.schema[column].dataType
     schema = T.StructType([T.StructField("value", key_type), T.StructField("estimate", T.LongType())])
 
+    # Everything the tasks run is defined inside this closure, so it is shipped by value and the
+    # Python workers need only pandas, not this package.
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def reduce_to_k(counts: pd.Series) -> pd.Series:
+            if len(counts) <= k:
+                return counts
+            ordered = counts.sort_values(ascending=False, kind="stable")
+            kept = ordered.iloc[:k] - ordered.iloc[k]
+            return kept[kept > 0]
+
         summary = pd.Series(dtype="int64")
         for batch in batches:
             counts = batch[column].value_counts(dropna=True).astype("int64")
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            summary = _reduce(summary, k)
+            summary = reduce_to_k(summary.add(counts, fill_value=0).astype("int64"))
         if len(summary):
             yield pd.DataFrame({"value": summary.index, "estimate": summary.values.astype("int64")})
 
