@@ -76,3 +76,17 @@ def test_gold_merge_replays_an_uncommitted_batch_exactly_once(spark, scratch_dir
     state.merge(frames[1], 1)          # a second delivery of a committed batch is ignored
     everything = enrich_rentals(s.silver_rentals(t("bike_rentals", b1 + b2)), **dims)
     assert sorted(map(tuple, state.gold().collect())) == sorted(map(tuple, gold_aggregate(everything).collect()))
+
+
+def test_compacted_counts_equal_uncompacted(spark, scratch_dir):
+    from pedalwise.streaming.counts import compact_counts, current_counts
+
+    folder = os.path.join(scratch_dir, "arrivals")
+    partials, ckpt = os.path.join(scratch_dir, "partials"), os.path.join(scratch_dir, "ckpt")
+    keys = ["station_start_id", "hour_start"]
+    for i, rows in enumerate([rental_rows(100, 9, 6), rental_rows(200, 9, 4), rental_rows(300, 8, 5)]):
+        spark.createDataFrame(rows, RAW_SCHEMAS["bike_rentals"]).coalesce(1).write.mode("append").parquet(folder)
+        before = sorted(map(tuple, station_departures(spark, folder, partials, ckpt).collect()), key=repr)
+        compact_counts(spark, partials, keys, "departures")
+        after = sorted(map(tuple, current_counts(spark, partials, keys, "departures").collect()), key=repr)
+        assert before == after
