@@ -55,8 +55,10 @@ def asof_lookup(events: DataFrame, records: DataFrame, key: str, event_time: str
     for c in ev_cols:
         if c not in tagged_rec.columns:
             tagged_rec = tagged_rec.withColumn(c, F.lit(None).cast(events.schema[c].dataType))
-    # One shuffle by (key, bucket) feeds both levels: the plan reuses this exchange, so the
-    # events are read and parsed once.
+    # Both levels are keyed by (key, bucket). The grid below needs fewer columns than the
+    # window, so the planner reads the inputs a second time for it instead of sharing this
+    # shuffle; that re-read of a few narrow columns is cheaper at scale than writing the whole
+    # interleaved table to a checkpoint.
     both = tagged_ev.unionByName(tagged_rec.select(*tagged_ev.columns)).repartition("_k", "_bucket")
     running = (Window.partitionBy("_k", "_bucket").orderBy("_t", "_is_event")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
