@@ -34,7 +34,6 @@ from pedalwise.plans.silver import silver_rentals
 from pedalwise.streaming.ingest import raw_file_stream
 
 LOG_SCHEMA = "batch_id BIGINT, period DATE, groups_path STRING, members_path STRING"
-GROUP_KEYS = [k for k in GOLD_KEYS if k != "rental_date"]
 
 
 class GoldState:
