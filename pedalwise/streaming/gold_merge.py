@@ -31,6 +31,7 @@ from pedalwise.functions.temporal import rounded_mean_minutes
 from pedalwise.operators.joins import enrich_rentals
 from pedalwise.plans.gold import GOLD_COLUMNS, GOLD_KEYS
 from pedalwise.plans.silver import silver_rentals
+from pedalwise.sources.layers import OutputArea
 from pedalwise.streaming.ingest import raw_file_stream
 
 LOG_SCHEMA = "batch_id BIGINT, period DATE, groups_path STRING, members_path STRING"
@@ -47,6 +48,10 @@ class GoldState:
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.root}/_log_snapshots"
+
     def _log_table(self, path: str, schema: T.StructType | str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(path)
@@ -55,16 +60,48 @@ class GoldState:
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def _snapshot(self) -> tuple[DataFrame | None, int]:
+        """The latest compacted file map and the last batch it covers (-1 without one)."""
+        try:
+            snapshot = OutputArea(self.spark, self.snapshots_path).read("files")
+        except (LookupError, AnalysisException):
+            return None, -1
+        through = snapshot.agg(F.max("through_batch")).first()[0]
+        return snapshot, -1 if through is None else int(through)
+
     def is_committed(self, batch_id: int) -> bool:
+        # Micro-batches are merged in order, so every batch up to a snapshot is in it.
+        _, through = self._snapshot()
+        if batch_id <= through:
+            return True
         log = self._log_table(self.log_path, LOG_SCHEMA)
         return log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def current_files(self) -> DataFrame:
         """Per period, the files of the latest logged batch that touched it."""
-        log = self._log_table(self.log_path, LOG_SCHEMA).where(F.col("period").isNotNull())
+        snapshot, through = self._snapshot()
+        log = (self._log_table(self.log_path, LOG_SCHEMA)
+               .where(F.col("period").isNotNull() & (F.col("batch_id") > through)))
+        if snapshot is not None:
+            log = snapshot.select(*log.columns).unionByName(log)
         latest = log.groupBy("period").agg(F.max("batch_id").alias("batch_id"))
         return log.join(latest, ["period", "batch_id"]).dropDuplicates(["period"])
 
+    def compact_log(self) -> None:
+        """Fold the log into a published snapshot of the current file of every period.
+
+        Readers then list only the log files of later batches. Nothing is deleted: log files
+        covered by a snapshot can be expired by storage retention rules.
+        """
+        through = self._log_table(self.log_path, LOG_SCHEMA).agg(F.max("batch_id")).first()[0]
+        if through is None:
+            return
+        files = self.current_files().where(F.col("batch_id") <= through).withColumn(
+            "through_batch", F.lit(through).cast("bigint"))
+        run = OutputArea(self.spark, self.snapshots_path).start_run()
+        run.write("files", files)
+        run.commit()
+
     def _read(self, files: list[str], schema: T.StructType | str) -> DataFrame:
         if not files:
             return self.spark.createDataFrame([], schema)

@@ -68,12 +68,15 @@ def test_gold_merge_replays_an_uncommitted_batch_exactly_once(spark, scratch_dir
     frames = [enrich_rentals(s.silver_rentals(t("bike_rentals", rows)), **dims) for rows in (b1, b2)]
     state = GoldState(spark, os.path.join(scratch_dir, "gold_state"))
     state.merge(frames[0], 0)
+    state.compact_log()                # batch 0 is now read from a log snapshot
     # Batch 1 stops after writing its files and log entries, before its commit row.
     batch = frames[1].withColumn("rental_date", F.to_date("start_time")).withColumn("period", F.trunc("rental_date", "month"))
     state._merge_periods(batch, 1, [r["period"] for r in batch.select("period").distinct().collect()])
     assert sorted(map(tuple, state.gold().collect())) == sorted(map(tuple, gold_aggregate(frames[0]).collect()))
     state.merge(frames[1], 1)          # the replay after the restart
     state.merge(frames[1], 1)          # a second delivery of a committed batch is ignored
+    state.compact_log()
+    state.merge(frames[0], 0)          # an old batch covered by the snapshot is ignored too
     everything = enrich_rentals(s.silver_rentals(t("bike_rentals", b1 + b2)), **dims)
     assert sorted(map(tuple, state.gold().collect())) == sorted(map(tuple, gold_aggregate(everything).collect()))
 
