@@ -69,17 +69,17 @@ class GoldState:
         through = snapshot.agg(F.max("through_batch")).first()[0]
         return snapshot, -1 if through is None else int(through)
 
-    def is_committed(self, batch_id: int) -> bool:
+    def is_committed(self, batch_id: int, snapshot: tuple[DataFrame | None, int] | None = None) -> bool:
         # Micro-batches are merged in order, so every batch up to a snapshot is in it.
-        _, through = self._snapshot()
+        _, through = snapshot or self._snapshot()
         if batch_id <= through:
             return True
         log = self._log_table(self.log_path, LOG_SCHEMA)
         return log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def current_files(self) -> DataFrame:
+    def current_files(self, snapshot: tuple[DataFrame | None, int] | None = None) -> DataFrame:
         """Per period, the files of the latest logged batch that touched it."""
-        snapshot, through = self._snapshot()
+        snapshot, through = snapshot or self._snapshot()
         log = (self._log_table(self.log_path, LOG_SCHEMA)
                .where(F.col("period").isNotNull() & (F.col("batch_id") > through)))
         if snapshot is not None:
@@ -109,7 +109,8 @@ class GoldState:
 
     def merge(self, enriched: DataFrame, batch_id: int) -> None:
         """Merge one batch of joined rentals into the state (no-op if the batch is already logged)."""
-        if self.is_committed(batch_id):
+        snapshot = self._snapshot()
+        if self.is_committed(batch_id, snapshot):
             return
         # The batch is reused by three aggregations; it is cached for this call only and can be
         # recomputed from the batch's own input files if an executor is lost.
@@ -117,20 +118,21 @@ class GoldState:
                  .withColumn("period", F.trunc("rental_date", "month"))).persist()
         try:
             touched = [r["period"] for r in batch.select("period").distinct().collect()]
-            entries = self._merge_periods(batch, batch_id, touched) if touched else []
+            entries = self._merge_periods(batch, batch_id, touched, snapshot) if touched else []
         finally:
             batch.unpersist()
         # Publishing: one single-file append; a batch that touched nothing logs one empty row.
         rows = entries or [(batch_id, None, None, None)]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
-    def _merge_periods(self, batch: DataFrame, batch_id: int, touched: list) -> list[tuple]:
+    def _merge_periods(self, batch: DataFrame, batch_id: int, touched: list,
+                       snapshot: tuple[DataFrame | None, int] | None = None) -> list[tuple]:
         """Write the merged state of the touched periods; returns the log rows naming the files."""
         contrib = (batch.groupBy(*GOLD_KEYS)
                    .agg(F.count("id").alias("total_rentals"), F.count(F.lit(1)).alias("rows"),
                         F.sum("duration_micros").alias("sum_micros")))
         pairs = batch.where(F.col("user_id").isNotNull()).select(*GOLD_KEYS, "user_id").distinct()
-        current = self.current_files().where(F.col("period").isin(touched)).collect()
+        current = self.current_files(snapshot).where(F.col("period").isin(touched)).collect()
         old_groups = self._read([r["groups_path"] for r in current], contrib.schema)
         old_members = self._read([r["members_path"] for r in current], pairs.schema)
         attempt = f"{self.root}/batches/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
