@@ -47,7 +47,8 @@ def enrich_rentals(rentals: DataFrame, bikes: DataFrame, stations: DataFrame, ci
 
     The two small reference lists are joined to their dimension first (stations with cities,
     users with plans), each behind a size check, so the large rental table is shuffled once per
-    growing dimension: bikes, stations and users. Those three are left to the planner: broadcast
+    growing dimension. Joins that drop more rentals come first (stations, then users, then
+    bikes), so later shuffles carry fewer rows. Those three are left to the planner: broadcast
     when statistics show they are small, sort-merge otherwise, with adaptive skew handling for
     hot keys such as the hub station.
     """
@@ -69,8 +70,8 @@ def enrich_rentals(rentals: DataFrame, bikes: DataFrame, stations: DataFrame, ci
     return (rentals.select("id", "bike_id", "user_id", "station_start_id", "start_time",
                            "duration_minutes",
                            duration_micros("start_time", "end_time").alias("duration_micros"))
-            .join(bike_dim, "bike_id")
             .join(station_dim, "station_start_id")
             .join(user_dim, "user_id")
+            .join(bike_dim, "bike_id")
             .select("id", "user_id", "start_time", "duration_minutes", "duration_micros",
                     "bike_type", "station_name", "city_name", "subscription_type"))
