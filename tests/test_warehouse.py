@@ -88,3 +88,22 @@ def test_dashboard_refresh_counts(spark):
     cities = g.select("city_name").distinct().count()
     assert got == {"rentals_per_day": g.select("rental_date").distinct().count(),
                    "top_cities": min(3, cities), "duration_by_city": cities}
+
+
+def test_gold_does_not_depend_on_partitioning(spark):
+    from pedalwise.operators.joins import enrich_rentals
+    from pedalwise.plans.gold import gold_aggregate
+
+    raw = RawTables(spark, source())
+
+    def build(shuffle):
+        t = {name: (raw.read(name).repartition(13) if shuffle else raw.read(name))
+             for name in ("bike_rentals", "bikes", "bike_stations", "cities", "user_accounts", "subscriptions")}
+        return gold_aggregate(enrich_rentals(
+            silver.silver_rentals(t["bike_rentals"]), silver.silver_bikes(t["bikes"]),
+            silver.silver_stations(t["bike_stations"], t["cities"]), silver.silver_cities(t["cities"]),
+            silver.silver_users(t["user_accounts"]), silver.silver_subscriptions(t["subscriptions"])))
+
+    plain = sorted(map(tuple, build(False).collect()), key=repr)
+    shuffled = sorted(map(tuple, build(True).collect()), key=repr)
+    assert plain == shuffled
