@@ -33,14 +33,19 @@ def top_cities(gold: DataFrame, k: int = 3) -> DataFrame:
 def duration_by_city(gold: DataFrame) -> DataFrame:
     """Per city: the plain mean of Gold averages and the rentals-weighted mean (unrounded).
 
-    User counts are never summed across groups, as one rider can appear in many.
+    Gold averages carry exactly two decimals, so both means are computed from integer
+    hundredths: exact sums and one division each, which makes the result independent of the
+    order in which rows are summed. User counts are never summed across groups, as one rider can
+    appear in many.
     """
+    hundredths = F.round(F.col("average_duration_minutes") * F.lit(100)).cast("long")
     return (gold.groupBy("city_name")
-            .agg(F.avg("average_duration_minutes").alias("mean_group_average"),
-                 F.sum(F.col("average_duration_minutes") * F.col("total_rentals")).alias("_weighted"),
+            .agg(F.sum(hundredths).alias("_sum"), F.count(F.lit(1)).alias("_groups"),
+                 F.sum(hundredths * F.col("total_rentals")).alias("_weighted"),
                  F.sum("total_rentals").alias("_rentals"))
-            .select("city_name", "mean_group_average",
-                    F.when(F.col("_rentals") != 0, F.col("_weighted") / F.col("_rentals"))
+            .select("city_name",
+                    (F.col("_sum") / (F.col("_groups") * F.lit(100.0))).alias("mean_group_average"),
+                    F.when(F.col("_rentals") != 0, F.col("_weighted") / (F.col("_rentals") * F.lit(100.0)))
                      .alias("weighted_average_duration")))
 
 
@@ -100,6 +105,7 @@ TOP_CITIES_SQL = gold_sql(
     "city_name, total_rentals FROM (SELECT city_name, CAST(SUM(total_rentals) AS BIGINT) AS total_rentals "
     "FROM gold GROUP BY city_name) ORDER BY rank LIMIT 3")
 DURATION_BY_CITY_SQL = gold_sql(
-    "SELECT city_name, AVG(average_duration_minutes) AS mean_group_average, "
-    "CASE WHEN SUM(total_rentals) <> 0 THEN SUM(average_duration_minutes * total_rentals) / SUM(total_rentals) END "
-    "AS weighted_average_duration FROM gold GROUP BY city_name")
+    "SELECT city_name, CAST(SUM(c) AS DOUBLE) / (COUNT(*) * 100.0) AS mean_group_average, "
+    "CASE WHEN SUM(total_rentals) <> 0 THEN CAST(SUM(c * total_rentals) AS DOUBLE) / (SUM(total_rentals) * 100.0) END "
+    "AS weighted_average_duration "
+    "FROM (SELECT *, CAST(ROUND(average_duration_minutes * 100) AS BIGINT) AS c FROM gold) GROUP BY city_name")
