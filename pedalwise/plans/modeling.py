@@ -45,37 +45,58 @@ def daily_city_rentals(rentals: DataFrame, stations: DataFrame) -> DataFrame:
             .groupBy("day", "city_id").agg(F.sum("_n").cast("bigint").alias("rentals")))
 
 
-def weather_demand_model(raw: RawTables) -> DataFrame:
-    """Observed and predicted daily rentals per (day, city) for every day with a forecast.
+def _demand_pipeline() -> Pipeline:
+    return Pipeline(stages=[
+        StringIndexer(inputCol="city_key", outputCol="city_index", handleInvalid="keep"),
+        OneHotEncoder(inputCols=["city_index"], outputCols=["city_vector"], handleInvalid="keep"),
+        VectorAssembler(inputCols=["mean_temperature_celsius", "total_precipitation_mm", "weekend",
+                                   "city_vector"], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="rentals", predictionCol="predicted_rentals",
+                         regParam=0.01, solver="normal"),
+    ])
 
-    Training rows are city-days with both rentals and plausible weather. Features: mean
-    temperature, total precipitation, a weekend flag and the city (one-hot). The fit is an
-    ordinary least-squares regression solved from distributed normal equations.
-    """
+
+def _city_days(raw: RawTables) -> DataFrame:
+    """One row per (day, city) with forecast weather and observed rentals (NULL when none)."""
     weather = daily_city_weather(silver.silver_weather(raw.weather_forecast_hourly))
     stations = silver.silver_stations(raw.bike_stations, raw.cities)
     rentals = daily_city_rentals(silver.silver_rentals(raw.bike_rentals), stations)
-    # One row per city-day; checkpointed because fitting and scoring both read it.
+    # Checkpointed because fitting and scoring both read it.
     checkpoint_root(raw.spark)
-    days = (weather.join(rentals, ["day", "city_id"], "left")
+    return (weather.join(rentals, ["day", "city_id"], "left")
             .withColumn("weekend", (F.dayofweek("day").isin(1, 7)).cast("double"))
             .withColumn("city_key", F.col("city_id").cast("string"))
             .checkpoint())
-    pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="city_key", outputCol="city_index", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["city_index"], outputCols=["city_vector"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["mean_temperature_celsius", "total_precipitation_mm", "weekend",
-                                   "city_vector"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="rentals", predictionCol="predicted_rentals",
-                         regParam=0.01, solver="normal"),
-    ])
-    training = days.where(F.col("rentals").isNotNull())
-    model = pipeline.fit(training)
+
+
+def weather_demand_model(raw: RawTables) -> DataFrame:
+    """Observed and predicted daily rentals per (day, city) for every day with a forecast.
+
+    Training rows are city-days with both rentals and plausible weather. Features: mean
+    temperature, total precipitation, a weekend flag and the city (one-hot). The fit is an
+    ordinary least-squares regression solved from distributed normal equations.
+    """
+    days = _city_days(raw)
+    model = _demand_pipeline().fit(days.where(F.col("rentals").isNotNull()))
     return (model.transform(days)
             .select("day", "city_id", "mean_temperature_celsius", "total_precipitation_mm", "rentals",
                     F.greatest(F.col("predicted_rentals"), F.lit(0.0)).alias("predicted_rentals")))
 
 
+def evaluate_weather_demand_model(raw: RawTables, test_fraction: float = 0.2, seed: int = 11) -> dict:
+    """Root mean squared error on held-out city-days, for the model and a mean-only baseline."""
+    observed = _city_days(raw).where(F.col("rentals").isNotNull())
+    train, test = observed.randomSplit([1.0 - test_fraction, test_fraction], seed)
+    model = _demand_pipeline().fit(train)
+    mean = train.agg(F.avg("rentals")).first()[0]
+    row = (model.transform(test)
+           .agg(F.sqrt(F.avg((F.col("predicted_rentals") - F.col("rentals")) ** 2)).alias("model"),
+                F.sqrt(F.avg((F.lit(mean) - F.col("rentals")) ** 2)).alias("baseline"),
+                F.count(F.lit(1)).alias("rows"))
+           .first())
+    return {"model_rmse": row["model"], "baseline_rmse": row["baseline"], "test_rows": row["rows"]}
+
+
 SEGMENT_FEATURES = ["age", "rentals", "total_minutes", "peak_hour_share", "night_share", "devices"]
 
 

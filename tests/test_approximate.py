@@ -63,3 +63,47 @@ def test_top_start_stations_guarantees(spark):
         assert exact[r.station_start_id] >= tenth - 0.002 * n
     assert all(s in returned for s, c in exact.items() if c > tenth + 0.002 * n)
     assert got[0].station_start_id == exact.most_common(1)[0][0]
+
+
+def test_flow_rank_on_the_trip_network(spark):
+    import numpy as np
+
+    from pedalwise.plans.network import station_flow_rank
+
+    rentals = silver.silver_rentals(raw(spark).bike_rentals)
+    got = {r.station_id: r.flow_rank for r in station_flow_rank(spark, rentals).collect()}
+    pairs = Counter((r.station_start_id, r.station_end_id) for r in
+                    rentals.select("station_start_id", "station_end_id").collect()
+                    if r.station_start_id is not None and r.station_end_id is not None)
+    nodes = sorted({a for a, _ in pairs} | {b for _, b in pairs})
+    idx = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    w = np.zeros((n, n))
+    for (a, b), c in pairs.items():
+        w[idx[a], idx[b]] += c
+    p = np.array([w[i] / w[i].sum() if w[i].sum() else np.full(n, 1.0 / n) for i in range(n)])
+    exact = np.linalg.solve(np.eye(n) - 0.85 * p.T, np.full(n, 0.15 / n))
+    assert set(got) == set(nodes)
+    assert max(abs(got[v] - exact[idx[v]]) / exact[idx[v]] for v in nodes) < 1e-4
+
+
+def test_weather_model_beats_the_mean_on_held_out_days(spark):
+    from pedalwise.plans.modeling import evaluate_weather_demand_model, weather_demand_model
+
+    scores = evaluate_weather_demand_model(raw(spark))
+    assert scores["test_rows"] > 50
+    assert scores["model_rmse"] < scores["baseline_rmse"]
+    out = weather_demand_model(raw(spark))
+    assert out.where("predicted_rentals IS NULL OR predicted_rentals < 0").count() == 0
+
+
+def test_rider_segments_cover_every_rider_once(spark):
+    from pedalwise.plans.modeling import rider_segments
+
+    users = silver.silver_users(raw(spark).user_accounts).select("user_id").distinct().count()
+    seg = rider_segments(raw(spark), k=4)
+    rows = seg.collect()
+    assert len(rows) == users == len({r.user_id for r in rows})
+    assert {r.segment for r in rows} <= set(range(4))
+    again = {r.user_id: r.segment for r in rider_segments(raw(spark), k=4).collect()}
+    assert again == {r.user_id: r.segment for r in rows}
