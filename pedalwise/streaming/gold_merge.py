@@ -110,7 +110,7 @@ class GoldState:
     def merge(self, enriched: DataFrame, batch_id: int) -> None:
         """Merge one batch of joined rentals into the state (no-op if the batch is already logged)."""
         snapshot = self._snapshot()
-        if self.is_committed(batch_id, snapshot):
+        if batch_id <= snapshot[1]:
             return
         # The batch is reused by three aggregations; it is cached for this call only and can be
         # recomputed from the batch's own input files if an executor is lost.
@@ -118,21 +118,41 @@ class GoldState:
                  .withColumn("period", F.trunc("rental_date", "month"))).persist()
         try:
             touched = [r["period"] for r in batch.select("period").distinct().collect()]
-            entries = self._merge_periods(batch, batch_id, touched, snapshot) if touched else []
+            current = self._lookup(batch_id, touched, snapshot)
+            if current is None:
+                return
+            entries = self._merge_periods(batch, batch_id, touched, current=current) if touched else []
         finally:
             batch.unpersist()
         # Publishing: one single-file append; a batch that touched nothing logs one empty row.
         rows = entries or [(batch_id, None, None, None)]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
+    def _lookup(self, batch_id: int, touched: list,
+                snapshot: tuple[DataFrame | None, int]) -> list | None:
+        """One small job: None if ``batch_id`` is already logged, else the touched periods' files."""
+        log = self._log_table(self.log_path, LOG_SCHEMA)
+        columns = ["_done", "period", "groups_path", "members_path"]
+        done = log.where(F.col("batch_id") == batch_id).limit(1).select(
+            F.lit(True).alias("_done"), F.lit(None).cast("date").alias("period"),
+            F.lit(None).cast("string").alias("groups_path"), F.lit(None).cast("string").alias("members_path"))
+        if touched:
+            files = (self.current_files(snapshot).where(F.col("period").isin(touched))
+                     .select(F.lit(False).alias("_done"), "period", "groups_path", "members_path"))
+            done = done.select(*columns).unionByName(files.select(*columns))
+        rows = done.collect()
+        return None if any(r["_done"] for r in rows) else rows
+
     def _merge_periods(self, batch: DataFrame, batch_id: int, touched: list,
-                       snapshot: tuple[DataFrame | None, int] | None = None) -> list[tuple]:
+                       snapshot: tuple[DataFrame | None, int] | None = None,
+                       current: list | None = None) -> list[tuple]:
         """Write the merged state of the touched periods; returns the log rows naming the files."""
         contrib = (batch.groupBy(*GOLD_KEYS)
                    .agg(F.count("id").alias("total_rentals"), F.count(F.lit(1)).alias("rows"),
                         F.sum("duration_micros").alias("sum_micros")))
         pairs = batch.where(F.col("user_id").isNotNull()).select(*GOLD_KEYS, "user_id").distinct()
-        current = self.current_files(snapshot).where(F.col("period").isin(touched)).collect()
+        if current is None:
+            current = self.current_files(snapshot).where(F.col("period").isin(touched)).collect()
         old_groups = self._read([r["groups_path"] for r in current], contrib.schema)
         old_members = self._read([r["members_path"] for r in current], pairs.schema)
         attempt = f"{self.root}/batches/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
