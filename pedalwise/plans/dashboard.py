@@ -90,6 +90,7 @@ def run_duration_by_city(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_marketing_dashboard_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """Rewrite the three dashboard datasets from Gold; returns each dataset's row count."""
     gold = gold_daily_activity(RawTables(spark, source))
     return refresh_dashboard(spark, gold, dashboard_area(spark))
 

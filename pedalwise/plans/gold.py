@@ -150,6 +150,7 @@ def run_enriched_rentals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_gold_daily_activity(spark: SparkSession, source: str) -> DataFrame:
+    """Build, store and publish the Gold table; returns the stored rows."""
     return build_and_store_gold(spark, source)
 
 

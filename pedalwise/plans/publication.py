@@ -78,6 +78,7 @@ def run_role_access_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_gold_role_publication(spark: SparkSession, source: str) -> DataFrame:
+    """Publish each role's granted Gold dataset; returns role, table and rows published."""
     checkpoint_root(spark)
     # Computed once and reused by every role's dataset.
     gold = gold_daily_activity(RawTables(spark, source)).checkpoint()

@@ -170,6 +170,7 @@ def run_raw_anomaly_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_silver_rejection_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Store every rejected raw row in quarantine and count them per table and reason."""
     return write_quarantine_and_count(spark, RawTables(spark, source), quarantine_area(spark))
 
 
