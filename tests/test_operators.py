@@ -120,3 +120,32 @@ def test_group_avg_rounded_half_up(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 1.01), ("b", -1.005), ("c", None)], "k string, v double")
     got = {r.k: r.average for r in group_avg_rounded(df, ["k"], "v").collect()}
     assert got == {"a": 1.01, "b": -1.01, "c": None}
+
+
+def test_cleaning_and_join_building_blocks(spark):
+    from pedalwise.operators.aggregation import group_count, group_count_distinct
+    from pedalwise.operators.cleaning import fill_defaults, filter_pattern, project_rename, require_not_null
+    from pedalwise.operators.joins import bounded_broadcast, drop_orphans
+    from pedalwise.operators.ordering import preview, sort_rows
+
+    child = spark.createDataFrame([(1, "a", 1.0), (2, None, float("nan")), (None, "c", None), (9, "", 2.0)],
+                                  "k long, s string, x double")
+    parent = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k long")
+    assert sorted(r.k for r in drop_orphans(child, parent, "k").collect()) == [1, 2]   # no duplicates, no NULL
+    assert [r.k for r in require_not_null(child, ["x"]).orderBy("k").collect()] == [1, 2, 9]  # NaN kept
+    filled = fill_defaults(child, {"s": "none", "x": 0})
+    assert sorted((r.k, r.s, r.x) for r in filled.where("k = 9 OR k IS NULL").collect()
+                  if r.k is not None) == [(9, "", 2.0)]
+    assert filled.where("k IS NULL").first().x == 0.0 and filled.schema["x"].dataType.typeName() == "double"
+    assert [r.s for r in filter_pattern(child, "s", r"^[ac]\z").orderBy("s").collect()] == ["a", "c"]
+    assert project_rename(child, [("k", "id"), (F.col("s"), "label")]).columns == ["id", "label"]
+    counts = {r.s: r["count"] for r in group_count(child, ["s"]).collect()}
+    assert counts[None] == 1 and counts[""] == 1
+    assert group_count_distinct(child, [], "s").first()[0] == 3
+    assert [r.k for r in sort_rows(child, ["k"]).collect()] == [1, 2, 9, None]
+    assert [r.k for r in preview(child, 2, ["k"]).collect()] == [1, 2]
+    small = bounded_broadcast(parent, 10)
+    big = bounded_broadcast(parent, 2)
+    joined_small = child.join(small, "k")._jdf.queryExecution().optimizedPlan().toString()
+    joined_big = child.join(big, "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in joined_small.lower() and "broadcast" not in joined_big.lower()
