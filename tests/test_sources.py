@@ -85,3 +85,32 @@ def test_conversion_job(spark, scratch_dir):
     for r in rows.values():
         assert abs(r.reduction_pct - (1 - r.size_mb / base) * 100) < 1e-9
     assert rows["csv"].reduction_pct == 0.0
+
+
+def test_customer_export_round_trip(spark, scratch_dir):
+    from pedalwise.plans.customer_files import customer_protection_export
+    from pedalwise.sources.layers import OutputArea
+
+    # Made-up customer rows for the test, written as a Latin-1 export.
+    text = ("id_client,nom,prenom,email,telephone,ville,code_postal,montant_achat\n"
+            "C001,Lefèvre,Zoé,zoe@example.org,06 11 22 33 44,Lyon,69001,12.5\n"
+            "C002,,,,n/a,\t,,\n")
+    src = write_bytes(os.path.join(scratch_dir, "in"), "clients.csv", text.encode("latin-1"))
+    area = os.path.join(scratch_dir, "exports")
+    protected = customer_protection_export(spark, src, area, "k")
+    assert protected.count() == 2 and protected.columns[-6:] == [
+        "nom_masque", "prenom_masque", "telephone_masque", "ville_generalisee", "id_client_pseudo", "email_hash"]
+    published = {r.table_name: r for r in OutputArea(spark, area).committed().collect()}
+    expected = {
+        "clients_data_view_Analyste_Marketing": ["id_client_pseudo", "montant_achat", "ville_generalisee"],
+        "clients_data_view_Support_Client_N1": ["id_client_pseudo", "nom_masque", "prenom_masque",
+                                                "telephone_masque", "montant_achat"],
+        "clients_data_view_Admin_Securite": protected.columns,
+    }
+    for name, columns in expected.items():
+        back, _ = read_csv_with_fallback(spark, published[name].path)
+        assert back.columns == columns and back.count() == 2
+    first = protected.where("id_client = 'C001'").first()
+    assert first.nom == "Lefèvre" and first.telephone_masque == "XX XX XX XX 44" and first.ville_generalisee == "69"
+    with pytest.raises(FileNotFoundError):
+        customer_protection_export(spark, os.path.join(scratch_dir, "missing.csv"), area, "k")
