@@ -61,7 +61,8 @@ def table_scan(spark: SparkSession, base: str, name: str) -> DataFrame:
 
     Declaring the schema skips Parquet schema inference (a footer-reading job per table) and
     projects the declared columns only; later projections prune further. A stored column whose
-    type differs from the declaration fails the read.
+    type differs from the declaration fails the read; a declared column absent from the files
+    reads as NULL, as the raw layer promises no columns beyond their names.
     """
     schema = RAW_SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
