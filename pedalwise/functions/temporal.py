@@ -21,10 +21,16 @@ def epoch_micros(ts: Column | str) -> Column:
 def duration_micros(start: Column | str, end: Column | str) -> Column:
     """Exact elapsed microseconds from ``start`` to ``end`` (negative when ``end`` is earlier).
 
-    On timestamps without time zone Spark counts wall-clock microseconds, so the result does
-    not depend on the session time zone (no daylight-saving jumps).
+    Subtracting timestamps without time zone gives their wall-clock distance in any session time
+    zone. (``timestamp_diff`` converts both to zoned time first and so jumps at clock changes.)
     """
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    seconds = (col(end) - col(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
+
+
+def total_micros(micros: Column | str) -> Column:
+    """Sum of microseconds as a decimal: a few open-ended trips would overflow a 64-bit total."""
+    return F.sum(col(micros).cast("decimal(28,0)"))
 
 
 def duration_minutes(start: Column | str, end: Column | str) -> Column:

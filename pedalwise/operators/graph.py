@@ -93,5 +93,5 @@ def flow_rank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
         log.info("flow rank: %d steps, L1 change %.3g (target %.3g), %.1f s", done, change or 0.0,
                  tolerance, time.monotonic() - began)
         if change is not None and change < tolerance:
-            break
-    return state.where(F.col("is_node")).select("node", "rank")
+            return state.where(F.col("is_node")).select("node", "rank")
+    raise RuntimeError(f"the ranking has not converged after {max_iterations} steps")

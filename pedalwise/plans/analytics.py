@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalwise.functions.temporal import MICROS_PER_MINUTE, duration_micros, exact_mean_minutes
+from pedalwise.functions.temporal import MICROS_PER_MINUTE, duration_micros, exact_mean_minutes, total_micros
 from pedalwise.operators.aggregation import share_pct, with_grand_total
 from pedalwise.operators.asof import asof_lookup, latest_first
 from pedalwise.operators.ordering import asc_last, top_k, top_k_per_group
@@ -57,7 +57,7 @@ def top_bikes_by_usage(raw: RawTables, k: int = 10) -> DataFrame:
     """The ``k`` bikes with the most rentals (ties: smaller id) and their riding minutes."""
     per_bike = (_rentals_with_micros(raw).where(F.col("bike_id").isNotNull())
                 .groupBy("bike_id")
-                .agg(F.count(F.lit(1)).alias("rentals"), F.sum("duration_micros").alias("_micros")))
+                .agg(F.count(F.lit(1)).alias("rentals"), total_micros("duration_micros").alias("_micros")))
     ranked = top_k(per_bike, [F.desc("rentals"), F.asc("bike_id")], k)
     return ranked.select("rank", "bike_id", "rentals",
                          (F.col("_micros") / F.lit(float(MICROS_PER_MINUTE))).alias("total_minutes"))
@@ -168,7 +168,7 @@ def rentals_by_age_band(raw: RawTables) -> DataFrame:
             .groupBy("age_band", "sub_id")
             .agg(F.count(F.lit(1)).alias("rentals"),
                  F.count_distinct("user_id").alias("riders"),
-                 F.sum("duration_micros").alias("_micros"))
+                 total_micros("duration_micros").alias("_micros"))
             .select("age_band", "sub_id", "rentals", "riders",
                     exact_mean_minutes("_micros", "rentals").alias("average_duration_minutes")))
 
@@ -189,7 +189,7 @@ def station_flow_matrix(raw: RawTables) -> DataFrame:
     return (_rentals_with_micros(raw)
             .where(F.col("station_start_id").isNotNull() & F.col("station_end_id").isNotNull())
             .groupBy("station_start_id", "station_end_id")
-            .agg(F.count(F.lit(1)).alias("trips"), F.sum("duration_micros").alias("_micros"))
+            .agg(F.count(F.lit(1)).alias("trips"), total_micros("duration_micros").alias("_micros"))
             .select("station_start_id", "station_end_id", "trips",
                     exact_mean_minutes("_micros", "trips").alias("average_duration_minutes")))
 
@@ -206,7 +206,7 @@ def top_stations_per_city(gold: DataFrame, k: int = 5) -> DataFrame:
 def usage_by_bike_type(enriched: DataFrame) -> DataFrame:
     """Rentals, exact mean minutes and distinct riders per bike type."""
     return (enriched.groupBy("bike_type")
-            .agg(F.count("id").alias("rentals"), F.sum("duration_micros").alias("_micros"),
+            .agg(F.count("id").alias("rentals"), total_micros("duration_micros").alias("_micros"),
                  F.count(F.lit(1)).alias("_rows"), F.count_distinct("user_id").alias("unique_users"))
             .select("bike_type", "rentals",
                     exact_mean_minutes("_micros", "_rows").alias("average_duration_minutes"),
@@ -234,7 +234,7 @@ def user_activity_summary(raw: RawTables) -> DataFrame:
     """Per rider: rentals, riding minutes, first and last trip start, distinct bikes."""
     return (_rentals_with_micros(raw).where(F.col("user_id").isNotNull())
             .groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("rentals"), F.sum("duration_micros").alias("_micros"),
+            .agg(F.count(F.lit(1)).alias("rentals"), total_micros("duration_micros").alias("_micros"),
                  F.min("start_time").alias("first_start"), F.max("start_time").alias("last_start"),
                  F.count_distinct("bike_id").alias("distinct_bikes"))
             .select("user_id", "rentals",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalwise.plans.privacy import customer_column_policy, customer_view, protect_customers, role_slug
-from pedalwise.session import checkpoint_root
 from pedalwise.sources.csv import csv_sink, read_csv_with_fallback
 from pedalwise.sources.layers import OutputArea, Run
 
@@ -18,7 +17,7 @@ VIEW_PREFIX = "clients_data_view_"
 
 def read_customer_csv(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
     """A customer CSV as text columns (amount as double), in UTF-8 or else Latin-1."""
-    return read_csv_with_fallback(spark, path, CUSTOMER_TYPES)
+    return read_csv_with_fallback(spark, path, CUSTOMER_TYPES, multi_line=True)
 
 
 def export_role_views(protected: DataFrame, run: Run) -> dict[str, str]:
@@ -37,19 +36,17 @@ def export_role_views(protected: DataFrame, run: Run) -> dict[str, str]:
 def customer_protection_export(spark: SparkSession, csv_path: str, area_root: str, key: str | bytes) -> DataFrame:
     """Read, protect and export a customer file: the protected file plus one file per role.
 
-    The protected rows are checkpointed once (to the shared checkpoint folder) so the four
-    exports reuse them instead of re-reading and re-hashing the input; all files go into a
-    fresh run folder of ``area_root`` and are published together. Any export error fails
-    the job. Returns the protected rows as stored.
+    The protected file is written once and the role views are made from it, so personal data is
+    stored nowhere but in the exports meant to hold it. All files go into a fresh run folder of
+    ``area_root`` and are published together. Any export error fails the job. Returns the
+    protected rows as stored.
     """
     customers, _ = read_customer_csv(spark, csv_path)
     protected = protect_customers(customers, key)
-    checkpoint_root(spark)
-    protected = protected.checkpoint(eager=True)
     run = OutputArea(spark, area_root).start_run()
     path = csv_sink(protected, run.path(PROTECTED_FILE))
     run.register(PROTECTED_FILE, path, "csv")
-    export_role_views(protected, run)
+    stored, _ = read_customer_csv(spark, path)
+    export_role_views(stored, run)
     run.commit()
-    stored, _ = read_csv_with_fallback(spark, path, CUSTOMER_TYPES)
     return stored

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalwise.functions.temporal import rounded_mean_minutes
+from pedalwise.functions.temporal import rounded_mean_minutes, total_micros
 from pedalwise.operators.joins import enrich_rentals
 from pedalwise.operators.ordering import preview
 from pedalwise.plans import silver
@@ -56,7 +56,7 @@ def gold_aggregate(enriched: DataFrame) -> DataFrame:
     grouped = (enriched.withColumn("rental_date", F.to_date("start_time"))
                .groupBy(*GOLD_KEYS)
                .agg(F.count("id").alias("total_rentals"),
-                    F.sum("duration_micros").alias("_sum_micros"),
+                    total_micros("duration_micros").alias("_sum_micros"),
                     F.count(F.lit(1)).alias("_rows"),
                     F.count_distinct("user_id").alias("unique_users")))
     return grouped.select(*GOLD_KEYS, "total_rentals",

@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalwise.functions.temporal import MICROS_PER_MINUTE, duration_micros
+from pedalwise.functions.temporal import MICROS_PER_MINUTE, duration_micros, total_micros
 from pedalwise.plans import silver
 from pedalwise.plans.analytics import age_in_years
 from pedalwise.session import checkpoint_root
@@ -109,7 +109,7 @@ def rider_features(raw: RawTables) -> DataFrame:
     hour = F.hour("start_time")
     usage = (rentals.groupBy("user_id")
              .agg(F.count(F.lit(1)).alias("rentals"),
-                  (F.sum(duration_micros("start_time", "end_time")) / F.lit(float(MICROS_PER_MINUTE)))
+                  (total_micros(duration_micros("start_time", "end_time")) / F.lit(float(MICROS_PER_MINUTE)))
                   .alias("total_minutes"),
                   F.avg(F.when(hour.between(7, 9) | hour.between(17, 19), 1.0).otherwise(0.0))
                   .alias("peak_hour_share"),

@@ -8,6 +8,8 @@ and trailing blanks unless told not to. The functions here set both.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,33 +50,41 @@ def csv_scan_columns(spark: SparkSession, path: str, schema: T.StructType, colum
     return _reader(spark).schema(schema).csv(path).select(*columns)
 
 
-def detect_encoding(spark: SparkSession, path: str) -> str:
-    """UTF-8 when every line of the input is valid UTF-8, else Latin-1.
+def files_by_encoding(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files of an input by encoding: UTF-8 where every line is valid UTF-8, else Latin-1.
 
     One distributed pass over the raw lines; a byte-order mark at the start of a file is
     dropped by the line reader and does not affect the test.
     """
     _require(spark, path)
-    valid = spark.read.text(path).agg(F.bool_and(F.is_valid_utf8("value")).alias("ok")).first()["ok"]
-    return UTF8 if valid in (True, None) else LATIN1
+    lines = spark.read.text(path).groupBy(F.input_file_name().alias("file"))
+    found: dict[str, list[str]] = {}
+    for row in lines.agg(F.bool_and(F.is_valid_utf8("value")).alias("valid")).collect():
+        found.setdefault(UTF8 if row["valid"] else LATIN1, []).append(unquote(row["file"]))
+    return found
 
 
 def read_csv_with_fallback(spark: SparkSession, path: str, types: Mapping[str, str] | None = None,
                            multi_line: bool = False) -> tuple[DataFrame, str]:
-    """Read a header CSV as text, in UTF-8 (BOM dropped) or, if that fails, wholly in Latin-1.
+    """Read a header CSV as text, each file in UTF-8 (BOM dropped) or, if that fails, in Latin-1.
 
     Every column is read as text, so identifiers and postal codes keep their leading zeros;
     ``types`` casts the named columns that are present (e.g. an amount to double). An empty
-    field is NULL; any other text, blanks included, is kept verbatim. Returns the frame and
-    the encoding used. A missing input raises ``FileNotFoundError``.
+    field is NULL; any other text, blanks included, is kept verbatim, with ``multi_line`` also
+    across line breaks. Returns the frame and the encodings used, Latin-1 last. Columns that
+    some files lack are NULL there. A missing input raises ``FileNotFoundError``.
     """
-    encoding = detect_encoding(spark, path)
-    df = _reader(spark, encoding, multi_line).option("inferSchema", "false").csv(path)
-    first = df.columns[0] if df.columns else None
-    if first and first.startswith("﻿"):
-        df = df.withColumnRenamed(first, first.lstrip("﻿"))
+    files = files_by_encoding(spark, path) or {UTF8: [path]}
+    encodings = sorted(files, key=[UTF8, LATIN1].index)
+    parts = []
+    for encoding in encodings:
+        part = _reader(spark, encoding, multi_line).option("inferSchema", "false").csv(
+            path if len(files) == 1 else files[encoding])
+        first = part.columns[0] if part.columns else ""
+        parts.append(part.withColumnRenamed(first, first.lstrip("\ufeff")) if first.startswith("\ufeff") else part)
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     casts = {c: F.col(c).cast(t) for c, t in (types or {}).items() if c in df.columns}
-    return (df.withColumns(casts) if casts else df), encoding
+    return (df.withColumns(casts) if casts else df), ", ".join(encodings)
 
 
 def csv_sink(df: DataFrame, path: str, encoding: str = UTF8, mode: str = "errorifexists") -> str:

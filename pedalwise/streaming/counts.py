@@ -74,11 +74,14 @@ def current_counts(spark: SparkSession, partials_path: str, key_names: Sequence[
 def compact_counts(spark: SparkSession, partials_path: str, key_names: Sequence[str], count_name: str) -> DataFrame:
     """Fold the partials written so far into a new published snapshot; returns its row count.
 
-    The snapshot records the last batch it covers, so partials appended while or after it is
-    built are still added by readers. Nothing is deleted: partials covered by a snapshot can be
+    The latest batch may still be writing, so only the batches before it are folded. The snapshot
+    records the last batch it covers, and readers add all later partials. Nothing is deleted: partials covered by a snapshot can be
     expired by storage retention rules.
     """
-    up_to = spark.read.parquet(partials_path).agg(F.max("batch_id")).first()[0]
+    first, latest = spark.read.parquet(partials_path).agg(F.min("batch_id"), F.max("batch_id")).first()
+    if first == latest:
+        return 0
+    up_to = latest - 1
     folded = _folded(spark, partials_path, key_names, count_name, up_to=up_to).withColumn(
         "through_batch", F.lit(up_to).cast("bigint"))
     run = _snapshot_area(spark, partials_path).start_run()

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pedalwise.functions.temporal import rounded_mean_minutes
+from pedalwise.functions.temporal import rounded_mean_minutes, total_micros
 from pedalwise.operators.joins import enrich_rentals
 from pedalwise.plans.gold import GOLD_COLUMNS, GOLD_KEYS
 from pedalwise.plans.silver import silver_rentals
@@ -149,7 +149,7 @@ class GoldState:
         """Write the merged state of the touched periods; returns the log rows naming the files."""
         contrib = (batch.groupBy(*GOLD_KEYS)
                    .agg(F.count("id").alias("total_rentals"), F.count(F.lit(1)).alias("rows"),
-                        F.sum("duration_micros").alias("sum_micros")))
+                        total_micros("duration_micros").alias("sum_micros")))
         pairs = batch.where(F.col("user_id").isNotNull()).select(*GOLD_KEYS, "user_id").distinct()
         if current is None:
             current = self.current_files(snapshot).where(F.col("period").isin(touched)).collect()
@@ -169,11 +169,12 @@ class GoldState:
             old_groups.select(*GOLD_KEYS, "total_rentals", "rows", "sum_micros", zero.alias("unique_users")),
             contrib.select(*GOLD_KEYS, "total_rentals", "rows", "sum_micros", zero.alias("unique_users")),
             riders.select(*GOLD_KEYS, zero.alias("total_rentals"), zero.alias("rows"),
-                          zero.alias("sum_micros"), "unique_users"),
+                          zero.cast("decimal(38,0)").alias("sum_micros"), "unique_users"),
         ]
         groups = (reduce(DataFrame.unionByName, parts).groupBy(*GOLD_KEYS)
-                  .agg(*[F.sum(c).cast("bigint").alias(c)
-                         for c in ("total_rentals", "rows", "sum_micros", "unique_users")]))
+                  .agg(*[F.sum(c).cast(kind).alias(c) for c, kind in (
+                      ("total_rentals", "bigint"), ("rows", "bigint"), ("sum_micros", "decimal(38,0)"),
+                      ("unique_users", "bigint"))]))
         (groups.withColumn("period_part", F.trunc("rental_date", "month"))
          .write.partitionBy("period_part").parquet(f"{attempt}/groups"))
         return [(batch_id, d, f"{attempt}/groups/period_part={d.isoformat()}",
@@ -184,7 +185,7 @@ class GoldState:
         files = [r["groups_path"] for r in self.current_files().collect()]
         schema = (
             "rental_date DATE, city_name STRING, station_name STRING, bike_type STRING, "
-            "subscription_type STRING, total_rentals BIGINT, rows BIGINT, sum_micros BIGINT, unique_users BIGINT")
+            "subscription_type STRING, total_rentals BIGINT, rows BIGINT, sum_micros DECIMAL(38,0), unique_users BIGINT")
         groups = self._read(files, schema)
         return groups.select(*GOLD_KEYS, "total_rentals",
                              rounded_mean_minutes("sum_micros", "rows").alias("average_duration_minutes"),

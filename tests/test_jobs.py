@@ -1,5 +1,6 @@
 """Cleaning, Gold, privacy and access jobs on small hand-built tables (odd rows included)."""
 
+import warnings
 import datetime as dt
 
 import pytest
@@ -116,8 +117,11 @@ def test_protect_customers_with_aliases_and_missing_columns(spark):
                                 (None, None, None, None, None, None, None, None)],
                                "id string, nom string, `prénom` string, phone string, cp string, city string, "
                                "mail string, montant_achat double")
-    with pytest.warns(UserWarning, match="absent"):
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", UserWarning)  # every field is there under one of its names
         out = protect_customers(df, "k")
+    with pytest.warns(UserWarning, match="e-mail"):
+        protect_customers(df.drop("mail"), "k")
     assert out.columns[-6:] == ["nom_masque", "prenom_masque", "phone_masque", "ville_generalisee",
                                 "id_client_pseudo", "email_hash"]
     first, second = out.collect()
