@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pedalwise.llm.exchange import stored
 from pedalwise.sources.tables import table_scan
 
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_200_000
 
 
 class _WordIds(dict):
@@ -33,10 +33,19 @@ class _WordIds(dict):
         super().__init__()
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_file(path).encode
+        encode = Tokenizer.from_file(path).encode
+        self.encode = lambda text: encode(text, add_special_tokens=False).ids
+        self.folds_case = self.encode("Word") == self.encode("word")
+        self.parts_stops = all(self.encode("word" + c) == self.encode("word") + self.encode(c) for c in ".,")
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        # Where the tokenizer allows, forms of a word share one encoding.
+        if self.parts_stops and word[-1:] in (b".", b",") and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        elif self.folds_case and word != word.lower():
+            ids = self[word.lower()]
+        else:
+            ids = np.array(self.encode(word.decode()), "<u4").tobytes()
         if len(self) >= _CACHED_WORDS:
             self.clear()
         self[word] = ids
