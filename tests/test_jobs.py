@@ -1,7 +1,7 @@
 """Cleaning, Gold, privacy and access jobs on small hand-built tables (odd rows included)."""
 
-import warnings
 import datetime as dt
+import warnings
 
 import pytest
 
