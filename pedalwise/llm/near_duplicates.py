@@ -8,9 +8,11 @@ empty for any document. Two layouts divide the coordinates into 32 bands of six
 agree on a whole band are candidates, and only pairs whose full sets pass the threshold become links.
 Bands of six keep documents that merely share a common passage from meeting in large numbers.
 
-Equal sets are one class from the start. In each bucket of a band, the classes are compared with a few
-hubs only; classes that turn out connected need no further comparison, and what is left goes on with
-more hubs until every bucket is settled. Large groups of copies thus cost about one comparison each.
+Equal sets are one class from the start. In the buckets of the bands, a class is first compared with two
+hubs only; classes that turn out connected need no further comparison. Those left in unsettled buckets
+are compared if they share a shingle that is rare enough: when the shingles of two sets are ordered from
+rare to common, the place of the first common one bounds their similarity. A copy with too many changes
+of its own thus meets hardly any of the thousands that it resembles, and no link is lost.
 """
 
 from __future__ import annotations
@@ -23,13 +25,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalwise.llm.components import connected_components
-from pedalwise.llm.exchange import stored
+from pedalwise.llm.exchange import packed, shared, stored, unpacked
 from pedalwise.llm.words import distinct_shingles, hashed_words, mix
 from pedalwise.sources.tables import table_scan
 
 COORDINATES, BAND_ROWS = 192, 6
 _LAYOUTS = np.concatenate([np.arange(COORDINATES),
                            np.arange(COORDINATES).reshape(-1, BAND_ROWS * 2).T.ravel()]).reshape(-1, BAND_ROWS)
+# Shingles are counted in slots, so that the table every task gets has a fixed size (32 MB). Shingles that
+# share a slot only look more common than they are, which costs comparisons but loses none.
+SLOTS, SLOT_RANGE = 1 << 22, 1 << 16
+_SLOT_ROWS = "bucket int, slots binary, counts binary"
 
 
 def sketch(owner: np.ndarray, hashes: np.ndarray, documents: int, size: int = COORDINATES) -> np.ndarray:
@@ -124,7 +130,7 @@ def near_duplicate_components(documents: DataFrame, id_col: str = "doc_id", text
     known = sketches.where("id IS NOT NULL AND n_shingles > 0")
     same_set = ["n_shingles", "digest_1", "digest_2"]
     classes = known.groupBy(same_set).agg(F.min("id").alias("class_id"), F.min_by("bands", "id").alias("bands"))
-    joined = _class_components(stored(classes.select("class_id", "bands")), texts, shingle, percent)
+    joined = _class_components(stored(classes.select("class_id", F.col("n_shingles").alias("size"), "bands")), texts, shingle, percent)
     joined = joined.withColumnRenamed("id", "class_id")
     membership = (classes.select(*same_set, "class_id").join(joined, "class_id", "left")
                   .select(*same_set, F.coalesce("component", "class_id").alias("component")))
@@ -135,9 +141,65 @@ def near_duplicate_components(documents: DataFrame, id_col: str = "doc_id", text
             .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))))
 
 
+def _slot_counts(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """How many sets of this task have a shingle in each slot, packed by range of slots."""
+    total = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        for words in hashed_words(batch.column("text"), lower=True):
+            np.add.at(total, distinct_shingles(words, shingle)[1] % np.uint64(SLOTS), 1)
+    slots = np.flatnonzero(total)
+    if len(slots):
+        yield packed(slots // SLOT_RANGE, {"slots": slots.astype(np.int32), "counts": total[slots]})
+
+
+def _summed_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        np.add.at(total, unpacked([batch], "slots", np.int32), unpacked([batch], "counts", np.int64))
+    slots = np.flatnonzero(total)
+    if len(slots):
+        yield packed(slots // SLOT_RANGE, {"slots": slots.astype(np.int32), "counts": total[slots]})
+
+
+def _rare_shingles(batches: Iterator[pa.RecordBatch], counts, shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each set, as many as it takes to share one with every set similar to it.
+
+    ``rest`` is the number of the set's shingles from this one on, rarest first. Two sets whose first
+    common shingle is this one have no more than the smaller ``rest`` in common.
+    """
+    for batch in batches:
+        ids, least = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("class_id", "least"))
+        for words in hashed_words(batch.column("text"), lower=True):
+            owner, hashes = distinct_shingles(words, shingle)
+            hashes = hashes[np.lexsort((hashes, counts.value[hashes % np.uint64(SLOTS)], owner))]
+            size = np.bincount(owner, minlength=len(words.first) - 1)
+            rest = np.cumsum(size)[owner] - np.arange(len(owner))
+            size, row = size[owner], owner + words.rows.start
+            use = (100 + percent) * rest >= percent * (size + least[row])
+            yield pa.RecordBatch.from_pydict({"shingle": hashes[use].view(np.int64), "class_id": ids[row[use]],
+                                              "size": size[use], "rest": rest[use]})
+
+
+def _unsettled(members: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """``members`` with their components, where those that share a ``key`` are not all connected yet.
+
+    ``weight`` is the number of classes in the component, ``least`` the size of the key's smallest set.
+    """
+    weights = labels.groupBy("component").agg(F.count("*").alias("weight"))
+    known = labels.join(weights, "component")
+    labelled = (members.join(known, members.class_id == known.id, "left")
+                .select(*members.columns, F.coalesce("component", "class_id").alias("component"),
+                        F.coalesce("weight", F.lit(1)).alias("weight")))
+    keys = (labelled.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                      F.min("size").alias("least"),
+                                      F.max(F.struct("weight", "component"))["component"].alias("largest"))
+            .where("low != high").select(key, "least", "largest"))
+    return stored(labelled.join(keys, key))
+
+
 def _class_components(classes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``(id, component)`` of the classes that verified links connect with others."""
-    spread = classes.select("class_id", F.explode("bands").alias("bucket"))
+    spread = classes.select("class_id", "size", F.explode("bands").alias("bucket"))
     shared_buckets = spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(spread.join(shared_buckets, "bucket"))
 
@@ -152,33 +214,49 @@ def _class_components(classes: DataFrame, texts: DataFrame, shingle: int, percen
     hubs = members.groupBy("bucket").agg(F.min("class_id").alias("hub"))
     best = (members.join(hubs, "bucket").where("class_id != hub").groupBy("class_id", "hub").count()
             .groupBy("class_id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub")))
-    tried = stored(best.select(F.col("hub").alias("a"), F.col("class_id").alias("b")))
-    links = verified(tried)
+    links = verified(best.select(F.col("hub").alias("a"), F.col("class_id").alias("b")))
     labels = connected_components(links)
-    hubs_per_bucket = 1
-    while True:
-        labelled = (members.join(labels, members.class_id == labels.id, "left")
-                    .select("bucket", "class_id", F.coalesce("component", "class_id").alias("component")))
-        unsettled = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                     .where("low != high").select("bucket"))
-        members = stored(labelled.join(unsettled, "bucket"))
-        if members.isEmpty():
-            return labels
-        share = F.pmod(F.xxhash64("class_id"), F.lit(hubs_per_bucket))
-        hubs = stored(members.groupBy("bucket", share.alias("share"))
-                      .agg(F.min(F.struct("class_id", "component")).alias("hub"))
-                      .select("bucket", F.col("hub.class_id").alias("hub"), F.col("hub.component").alias("hub_component")))
-        pairs = stored(members.join(hubs, "bucket").where("component != hub_component")
-                       .select(F.least("hub", "class_id").alias("a"), F.greatest("hub", "class_id").alias("b"))
-                       .distinct().join(tried, ["a", "b"], "left_anti"))
-        found, tried = verified(pairs), tried.union(pairs)
-        if not found.isEmpty():
-            links = links.union(found)
-            labels = connected_components(links)
-        # A hub has now met everyone in its bucket, so it takes no further part there.
-        members = members.join(hubs.select("bucket", F.col("hub").alias("class_id")), ["bucket", "class_id"],
-                               "left_anti").select("bucket", "class_id")
-        hubs_per_bucket *= 8
+
+    # Then it meets the hub with most links so far, which is close to what a group's members have in common.
+    members = _unsettled(members, labels, "bucket")
+    degrees = links.groupBy(F.col("a").alias("class_id")).agg(F.count("*").alias("degree"))
+    hubs = (members.join(degrees, "class_id").groupBy("bucket")
+            .agg(F.max(F.struct("degree", "class_id", "component")).alias("hub")))
+    best = (members.join(hubs, "bucket").where("component != hub.component")
+            .groupBy("class_id").agg(F.max("hub")["class_id"].alias("hub")))
+    links = links.union(verified(best.select(F.col("hub").alias("a"), F.col("class_id").alias("b"))))
+    labels = connected_components(links)
+
+    # What is left in unsettled buckets meets over rare shingles: a set is only compared with those that
+    # can still reach the threshold, first with one of each shingle's sets and then with all.
+    members = _unsettled(members.select("bucket", "class_id", "size"), labels, "bucket")
+    if members.isEmpty():
+        return labels
+    left = members.groupBy("class_id").agg(F.min("least").alias("least"))
+    left = stored(texts.join(left, texts.id == left.class_id).select("class_id", "least", "text"))
+    slots = (left.select("text").mapInArrow(lambda batches: _slot_counts(batches, shingle), _SLOT_ROWS)
+             .repartition(SLOTS // SLOT_RANGE, "bucket").mapInArrow(_summed_slots, _SLOT_ROWS))
+    counts = np.zeros(SLOTS, np.int64)
+    for row in slots.toLocalIterator():
+        counts[np.frombuffer(row.slots, np.int32)] = np.frombuffer(row.counts, np.int64)
+    counts = shared(texts.sparkSession, counts)
+    rare = stored(left.mapInArrow(lambda batches: _rare_shingles(batches, counts, shingle, percent),
+                                  "shingle long, class_id long, size long, rest long"))
+    for one_each in (True, False):
+        open_sets = _unsettled(rare, labels, "shingle").where(
+            (100 + percent) * F.col("rest") >= percent * (F.col("size") + F.col("least")))
+        # Sets of a shingle's largest component need not meet each other.
+        others = (open_sets.groupBy("shingle").agg(F.max(F.struct("rest", "class_id", "component", "size")).alias("o"))
+                  if one_each else open_sets.where("component != largest")
+                  .select("shingle", F.struct("rest", "class_id", "component", "size").alias("o")))
+        pairs = (open_sets.join(others, "shingle")
+                 .where((F.col("component") != F.col("o.component"))
+                        & ((100 + percent) * F.least("rest", "o.rest") >= percent * (F.col("size") + F.col("o.size"))))
+                 .select(F.least("class_id", "o.class_id").alias("a"), F.greatest("class_id", "o.class_id").alias("b"))
+                 .distinct())
+        links = links.union(verified(pairs))
+        labels = connected_components(links)
+    return labels
 
 
 def run_near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import math
 import os
+import random
 import zlib
 
 import numpy as np
@@ -46,8 +47,8 @@ def test_repeated_passages_match_a_search_of_all_windows(spark):
     assert result[33].text.startswith("Before  it\n") and result[33].score == "mine"
 
 
-def test_near_duplicates_match_all_pairs(spark):
-    table, rows = documents(spark)
+def near_duplicate_groups(rows):
+    """Shingle count and group of every document with an id, from a comparison of all pairs."""
     sets = {}
     for i, t in rows:
         w = [x.translate(LOWER) for x in words(t)]
@@ -59,12 +60,31 @@ def test_near_duplicates_match_all_pairs(spark):
             if a < b and both and 100 * both >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
+    return {i: (len(sets[i]), g, g == i) for i, g in group.items()}
+
+
+def test_near_duplicates_match_all_pairs(spark):
+    table, rows = documents(spark)
     result = {r.id: r for r in near_duplicate_components(table).collect()}
-    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in result.items() if i is not None} == {
-        i: (len(sets[i]), g, g == i) for i, g in group.items()}
+    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in result.items() if i is not None} == near_duplicate_groups(rows)
     assert result[None].kept and result[None].component_id is None and result[32].component_id == 30
 
 
+def test_near_duplicates_in_a_large_group_of_changed_copies(spark):
+    """Copies of one text, some too different from most others and linked only through a few of them."""
+    source, texts = random.Random(5), [sentence(3, 110)]
+    for i in range(250):
+        copy = list(source.choice(texts) if i % 5 == 0 else texts[0])
+        for _ in range(source.randint(1, 7)):
+            copy[source.randrange(len(copy))] = f"changed{source.randrange(30)}"
+        texts.append(copy[:source.choice([110, 110, 95])])
+    rows = [(1000 - i, " ".join(t)) for i, t in enumerate(texts)]
+    result = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = near_duplicate_groups(rows)
+    assert 20 < len({g for _, g, _ in expected.values()}) < 200
+    assert {r.id: (r.n_shingles, r.component_id, r.kept) for r in result} == expected
+
+
 def test_packing_restores_every_token(spark):
     table, rows = documents(spark)
     tokenizer = Tokenizer.from_file(packing.tokenizer_file())
