@@ -203,10 +203,17 @@ def _class_components(classes: DataFrame, texts: DataFrame, shingle: int, percen
     shared_buckets = spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(spread.join(shared_buckets, "bucket"))
 
+    # All comparisons read their texts from here: only documents that share a bucket can have partners.
+    texts = stored(texts.join(members.select(F.col("class_id").alias("id")).distinct(), "id", "left_semi"))
+
     def verified(pairs: DataFrame) -> DataFrame:
-        left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-        right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-        return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+        pairs = stored(pairs)
+        both = pairs
+        for end in "ab":
+            # Few pairs are broadcast here, so that the other texts are not shuffled.
+            needed = texts.join(pairs.select(F.col(end).alias("id")), "id", "left_semi")
+            both = both.join(needed.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")), end)
+        return stored(both.select("a", "b", "text_a", "text_b")
                       .mapInArrow(lambda batches: _similar(batches, shingle, percent), "a long, b long"))
 
     # First every class meets only the hub that it shares most buckets with: one comparison each,
@@ -224,8 +231,10 @@ def _class_components(classes: DataFrame, texts: DataFrame, shingle: int, percen
             .agg(F.max(F.struct("degree", "class_id", "component")).alias("hub")))
     best = (members.join(hubs, "bucket").where("component != hub.component")
             .groupBy("class_id").agg(F.max("hub")["class_id"].alias("hub")))
-    links = links.union(verified(best.select(F.col("hub").alias("a"), F.col("class_id").alias("b"))))
-    labels = connected_components(links)
+    found = verified(best.select(F.col("hub").alias("a"), F.col("class_id").alias("b")))
+    if not found.isEmpty():
+        links = links.union(found)
+        labels = connected_components(links)
 
     # What is left in unsettled buckets meets over rare shingles: a set is only compared with those that
     # can still reach the threshold, first with one of each shingle's sets and then with all.
@@ -254,8 +263,10 @@ def _class_components(classes: DataFrame, texts: DataFrame, shingle: int, percen
                         & ((100 + percent) * F.least("rest", "o.rest") >= percent * (F.col("size") + F.col("o.size"))))
                  .select(F.least("class_id", "o.class_id").alias("a"), F.greatest("class_id", "o.class_id").alias("b"))
                  .distinct())
-        links = links.union(verified(pairs))
-        labels = connected_components(links)
+        found = verified(pairs)
+        if not found.isEmpty():
+            links = links.union(found)
+            labels = connected_components(links)
     return labels
 
 
