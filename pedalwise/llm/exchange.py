@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +19,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pedalwise.session import checkpoint_root
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     The copy cuts the lineage, survives the loss of executors and is read instead of recomputed.
     """
     spark = df.sparkSession
-    path = posixpath.join(checkpoint_root(spark), "tables", uuid.uuid4().hex)
+    path = posixpath.join(folder or _tables(spark), uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``stored`` whose tables are deleted at the end of the ``with`` block.
+
+    They lie in a new folder of their own. Results that are read after the block must be stored elsewhere.
+    """
+    folder = posixpath.join(_tables(spark), uuid.uuid4().hex)
+    try:
+        yield lambda df: stored(df, folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _tables(spark: SparkSession) -> str:
+    return posixpath.join(checkpoint_root(spark), "tables")
+
+
 def bucket_count(df: DataFrame) -> int:
     """Buckets for an exchange fed by ``df``: a power of two that grows with its input splits.
 

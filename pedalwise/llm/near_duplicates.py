@@ -17,7 +17,7 @@ of its own thus meets hardly any of the thousands that it resembles, and no link
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalwise.llm.components import connected_components
-from pedalwise.llm.exchange import packed, shared, stored, unpacked
+from pedalwise.llm.exchange import packed, shared, stored, temporary_tables, unpacked
 from pedalwise.llm.words import distinct_shingles, hashed_words, mix
 from pedalwise.sources.tables import table_scan
 
@@ -125,17 +125,18 @@ def near_duplicate_components(documents: DataFrame, id_col: str = "doc_id", text
     if percent < 75:
         raise ValueError("the sketches find pairs with a similarity of 75 percent or more")
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = stored(texts.mapInArrow(lambda batches: _sketches(batches, shingle),
-                                       "id long, n_shingles long, digest_1 long, digest_2 long, bands array<long>"))
-    known = sketches.where("id IS NOT NULL AND n_shingles > 0")
     same_set = ["n_shingles", "digest_1", "digest_2"]
-    classes = known.groupBy(same_set).agg(F.min("id").alias("class_id"), F.min_by("bands", "id").alias("bands"))
-    joined = _class_components(stored(classes.select("class_id", F.col("n_shingles").alias("size"), "bands")), texts, shingle, percent)
-    joined = joined.withColumnRenamed("id", "class_id")
-    membership = (classes.select(*same_set, "class_id").join(joined, "class_id", "left")
-                  .select(*same_set, F.coalesce("component", "class_id").alias("component")))
-    own = sketches.select("id", *same_set)
-    return (own.join(membership, same_set, "left")
+    with temporary_tables(documents.sparkSession) as store:
+        sketches = store(texts.mapInArrow(lambda batches: _sketches(batches, shingle),
+                                          "id long, n_shingles long, digest_1 long, digest_2 long, bands array<long>"))
+        classes = store(sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy(same_set)
+                        .agg(F.min("id").alias("class_id"), F.min_by("bands", "id").alias("bands")))
+        joined = _class_components(classes.select("class_id", F.col("n_shingles").alias("size"), "bands"),
+                                   texts, shingle, percent, store)
+        membership = (classes.join(joined, classes.class_id == joined.id, "left")
+                      .select(*same_set, F.coalesce("component", "class_id").alias("component")))
+        return stored(
+            sketches.select("id", *same_set).join(membership, same_set, "left")
             .select("id", "n_shingles", F.when(F.col("id").isNull() | (F.col("n_shingles") == 0), F.col("id"))
                     .otherwise(F.col("component")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))))
@@ -180,7 +181,7 @@ def _rare_shingles(batches: Iterator[pa.RecordBatch], counts, shingle: int, perc
                                               "size": size[use], "rest": rest[use]})
 
 
-def _unsettled(members: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+def _unsettled(members: DataFrame, labels: DataFrame, key: str, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``members`` with their components, where those that share a ``key`` are not all connected yet.
 
     ``weight`` is the number of classes in the component, ``least`` the size of the key's smallest set.
@@ -194,26 +195,27 @@ def _unsettled(members: DataFrame, labels: DataFrame, key: str) -> DataFrame:
                                       F.min("size").alias("least"),
                                       F.max(F.struct("weight", "component"))["component"].alias("largest"))
             .where("low != high").select(key, "least", "largest"))
-    return stored(labelled.join(keys, key))
+    return store(labelled.join(keys, key))
 
 
-def _class_components(classes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _class_components(classes: DataFrame, texts: DataFrame, shingle: int, percent: int,
+                      store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``(id, component)`` of the classes that verified links connect with others."""
     spread = classes.select("class_id", "size", F.explode("bands").alias("bucket"))
     shared_buckets = spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(spread.join(shared_buckets, "bucket"))
+    members = store(spread.join(shared_buckets, "bucket"))
 
     # All comparisons read their texts from here: only documents that share a bucket can have partners.
-    texts = stored(texts.join(members.select(F.col("class_id").alias("id")).distinct(), "id", "left_semi"))
+    texts = store(texts.join(members.select(F.col("class_id").alias("id")).distinct(), "id", "left_semi"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs)
+        pairs = store(pairs)
         both = pairs
         for end in "ab":
             # Few pairs are broadcast here, so that the other texts are not shuffled.
             needed = texts.join(pairs.select(F.col(end).alias("id")), "id", "left_semi")
             both = both.join(needed.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")), end)
-        return stored(both.select("a", "b", "text_a", "text_b")
+        return store(both.select("a", "b", "text_a", "text_b")
                       .mapInArrow(lambda batches: _similar(batches, shingle, percent), "a long, b long"))
 
     # First every class meets only the hub that it shares most buckets with: one comparison each,
@@ -222,10 +224,10 @@ def _class_components(classes: DataFrame, texts: DataFrame, shingle: int, percen
     best = (members.join(hubs, "bucket").where("class_id != hub").groupBy("class_id", "hub").count()
             .groupBy("class_id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub")))
     links = verified(best.select(F.col("hub").alias("a"), F.col("class_id").alias("b")))
-    labels = connected_components(links)
+    labels = connected_components(links, store)
 
     # Then it meets the hub with most links so far, which is close to what a group's members have in common.
-    members = _unsettled(members, labels, "bucket")
+    members = _unsettled(members, labels, "bucket", store)
     degrees = links.groupBy(F.col("a").alias("class_id")).agg(F.count("*").alias("degree"))
     hubs = (members.join(degrees, "class_id").groupBy("bucket")
             .agg(F.max(F.struct("degree", "class_id", "component")).alias("hub")))
@@ -234,25 +236,25 @@ def _class_components(classes: DataFrame, texts: DataFrame, shingle: int, percen
     found = verified(best.select(F.col("hub").alias("a"), F.col("class_id").alias("b")))
     if not found.isEmpty():
         links = links.union(found)
-        labels = connected_components(links)
+        labels = connected_components(links, store)
 
     # What is left in unsettled buckets meets over rare shingles: a set is only compared with those that
     # can still reach the threshold, first with one of each shingle's sets and then with all.
-    members = _unsettled(members.select("bucket", "class_id", "size"), labels, "bucket")
+    members = _unsettled(members.select("bucket", "class_id", "size"), labels, "bucket", store)
     if members.isEmpty():
         return labels
     left = members.groupBy("class_id").agg(F.min("least").alias("least"))
-    left = stored(texts.join(left, texts.id == left.class_id).select("class_id", "least", "text"))
+    left = store(texts.join(left, texts.id == left.class_id).select("class_id", "least", "text"))
     slots = (left.select("text").mapInArrow(lambda batches: _slot_counts(batches, shingle), _SLOT_ROWS)
              .repartition(SLOTS // SLOT_RANGE, "bucket").mapInArrow(_summed_slots, _SLOT_ROWS))
     counts = np.zeros(SLOTS, np.int64)
     for row in slots.toLocalIterator():
         counts[np.frombuffer(row.slots, np.int32)] = np.frombuffer(row.counts, np.int64)
     counts = shared(texts.sparkSession, counts)
-    rare = stored(left.mapInArrow(lambda batches: _rare_shingles(batches, counts, shingle, percent),
-                                  "shingle long, class_id long, size long, rest long"))
+    rare = store(left.mapInArrow(lambda batches: _rare_shingles(batches, counts, shingle, percent),
+                                 "shingle long, class_id long, size long, rest long"))
     for one_each in (True, False):
-        open_sets = _unsettled(rare, labels, "shingle").where(
+        open_sets = _unsettled(rare, labels, "shingle", store).where(
             (100 + percent) * F.col("rest") >= percent * (F.col("size") + F.col("least")))
         # Sets of a shingle's largest component need not meet each other.
         others = (open_sets.groupBy("shingle").agg(F.max(F.struct("rest", "class_id", "component", "size")).alias("o"))
@@ -266,7 +268,7 @@ def _class_components(classes: DataFrame, texts: DataFrame, shingle: int, percen
         found = verified(pairs)
         if not found.isEmpty():
             links = links.union(found)
-            labels = connected_components(links)
+            labels = connected_components(links, store)
     return labels
 
 

@@ -6,6 +6,8 @@ import math
 import os
 import random
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from tokenizers import Tokenizer
 
 from pedalwise.llm import language_model, packing, quality
 from pedalwise.llm.decontamination import benchmark_matches, edit_distance_within
+from pedalwise.llm.exchange import stored, temporary_tables
 from pedalwise.llm.near_duplicates import near_duplicate_components
 from pedalwise.llm.substrings import remove_repeated_passages
 from pedalwise.sources.tables import table_scan
@@ -85,6 +88,15 @@ def test_near_duplicates_in_a_large_group_of_changed_copies(spark):
     assert {r.id: (r.n_shingles, r.component_id, r.kept) for r in result} == expected
 
 
+def test_temporary_tables_end_with_their_block(spark):
+    with temporary_tables(spark) as store:
+        table = store(spark.range(3))
+        files = table.inputFiles()
+        kept = stored(table.where("id > 0"))
+    assert files and not any(Path(urlparse(f).path).exists() for f in files)
+    assert sorted(r.id for r in kept.collect()) == [1, 2]
+
+
 def test_packing_restores_every_token(spark):
     table, rows = documents(spark)
     tokenizer = Tokenizer.from_file(packing.tokenizer_file())
