@@ -1,11 +1,12 @@
 """Approximate answers with stated error bounds, for questions that are costly to answer exactly.
 
-* Distinct riders per (day, city): HyperLogLog++ (``approx_count_distinct``) at 1% relative
-  standard error -- a fixed-size state per group instead of a shuffle of every (group, user).
+* Distinct riders per (day, city): HyperLogLog sketches (``hll_sketch_agg``) at 0.8% relative
+  standard error -- a bounded state per group instead of a shuffle of every (group, user). Small
+  groups have small sketches.
 * Duration quantiles per city: Greenwald-Khanna summaries (``percentile_approx``), whose rank
   error is at most n / accuracy.
-* Busiest start stations: a mergeable Misra-Gries summary (``operators.sketches``), shuffling at
-  most k counters per partition however skewed the stations are.
+* Busiest start stations: frequent-item sketches (``approx_top_k``), shuffling one sketch of fixed
+  size per partition however skewed the stations are.
 """
 
 from __future__ import annotations
@@ -13,24 +14,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalwise.operators.ordering import top_k
-from pedalwise.operators.sketches import heavy_hitters
 from pedalwise.plans import silver
 from pedalwise.plans.gold import enriched_from_raw
 from pedalwise.sources.tables import RawTables
 
-DISTINCT_RELATIVE_SD = 0.01
+# Each sketch has up to 2**14 registers: a relative standard error of 1.04 / sqrt(2**14).
+DISTINCT_LOG2_REGISTERS = 14
 QUANTILE_ACCURACY = 10_000
-# Counters per partition summary: estimates are within N / (k + 1) = 0.05% of N below exact.
-HEAVY_HITTER_COUNTERS = 1_999
+# Stations tracked per sketch: counts are off by at most 0.03% of all rentals.
+STATIONS_TRACKED = 10_000
 
 
 def approx_unique_users_by_city_day(enriched: DataFrame) -> DataFrame:
     """Exact rentals and estimated distinct riders per (day, city), clamped to [1, rentals]."""
     grouped = (enriched.groupBy(F.to_date("start_time").alias("rental_date"), "city_name")
                .agg(F.count(F.lit(1)).alias("rentals"),
-                    F.approx_count_distinct("user_id", DISTINCT_RELATIVE_SD).alias("_estimate")))
-    clamped = F.least(F.col("rentals"), F.greatest(F.lit(1), F.col("_estimate")))
+                    F.hll_sketch_agg("user_id", DISTINCT_LOG2_REGISTERS).alias("_riders")))
+    clamped = F.least(F.col("rentals"), F.greatest(F.lit(1), F.hll_sketch_estimate("_riders")))
     return grouped.select("rental_date", "city_name", "rentals", clamped.cast("bigint").alias("approx_unique_users"))
 
 
@@ -45,9 +45,9 @@ def approx_duration_quantiles_by_city(enriched: DataFrame) -> DataFrame:
 
 def approx_top_start_stations(rentals: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest start stations by a one-pass heavy-hitter sketch."""
-    estimates = heavy_hitters(rentals, "station_start_id", HEAVY_HITTER_COUNTERS)
-    ranked = top_k(estimates, [F.desc("estimate"), F.asc("value")], k)
-    return ranked.select(F.col("value").alias("station_start_id"), F.col("estimate").alias("approx_departures"))
+    top = F.expr(f"approx_top_k(station_start_id, {int(k)}, {STATIONS_TRACKED})")
+    return (rentals.where("station_start_id IS NOT NULL").agg(top.alias("_top"))
+            .select(F.inline("_top").alias("station_start_id", "approx_departures")))
 
 
 # --- runners -----------------------------------------------------------------------------------

@@ -4,6 +4,8 @@ import math
 import os
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from pedalwise.plans import silver
 from pedalwise.plans.approximate import (
     approx_duration_quantiles_by_city, approx_top_start_stations, approx_unique_users_by_city_day,
@@ -65,6 +67,18 @@ def test_top_start_stations_guarantees(spark):
     assert got[0].station_start_id == exact.most_common(1)[0][0]
 
 
+def test_top_start_stations_with_more_stations_than_a_sketch_tracks(spark):
+    # One station has a third of all departures; 40,000 others follow, and some rows have none.
+    stations = spark.range(120_000).select(
+        F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 1000 != 1, 2 + F.col("id") % 40_000).alias("station_start_id"))
+    exact = Counter(r.station_start_id for r in stations.collect() if r.station_start_id is not None)
+    n = sum(exact.values())
+    got = approx_top_start_stations(stations.repartition(7)).collect()
+    assert got[0].station_start_id == 1
+    assert all(abs(r.approx_departures - exact[r.station_start_id]) <= 0.001 * n for r in got)
+    assert approx_top_start_stations(stations.where("station_start_id IS NULL")).count() == 0
+
+
 def test_flow_rank_on_the_trip_network(spark):
     import numpy as np
 

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,22 +13,6 @@ from pedalwise.operators.asof import asof_lookup, latest_first
 from pedalwise.operators.cleaning import select_by_type
 from pedalwise.operators.graph import flow_rank
 from pedalwise.operators.ordering import top_k, top_k_per_group
-from pedalwise.operators.sketches import heavy_hitters
-
-
-def test_heavy_hitters_error_bound(spark):
-    rng = random.Random(3)
-    # One key holds a third of all rows; the rest follow a long tail.
-    values = [1] * 3000 + [rng.randint(2, 400) for _ in range(6000)] + [None] * 50
-    df = spark.createDataFrame([(v,) for v in values], "k long").repartition(7)
-    k = 49
-    got = {r["value"]: r["estimate"] for r in heavy_hitters(df, "k", k).collect()}
-    exact = Counter(v for v in values if v is not None)
-    n = sum(exact.values())
-    for key, count in exact.items():
-        est = got.get(key, 0)
-        assert count - n / (k + 1) <= est <= count
-    assert max(got, key=got.get) == 1
 
 
 def test_asof_lookup_matches_brute_force(spark):
