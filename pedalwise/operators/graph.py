@@ -1,12 +1,12 @@
 """Random-walk ranking (PageRank with dangling-node redistribution) over a weighted edge list.
 
 Power iteration on DataFrames, where each step reads the previous state exactly once: one join
-of the state to the out-edges of its nodes and one sum per target node. Rank held by dangling
-nodes (no out-edges) is sent to a virtual node, which hands it back to every node in equal
-parts on the next step. That needs only N extra edges -- never all node pairs -- and has the
-same fixed point:
+of the state to the out-edges of its nodes and one sum per target node. Dangling nodes (no
+out-edges) hand their rank to all nodes in equal parts. That adds the same amount to every node,
+so it only scales the solution: the steps leave it out, and the ranks are divided by their total
+at the end:
 
-    z = sum of dangling ranks,  r(v) = (1 - d) / N + d * (sum_u r(u) w(u, v) / W(u) + z / N).
+    x(v) = (1 - d) / N + d * sum_u x(u) w(u, v) / W(u),  r(v) = x(v) / sum of all x.
 
 Edges are partitioned by source once, so a step shuffles only the state. Every ``check_every``
 steps the state is checkpointed to the shared checkpoint folder (bounding the plan and the
@@ -40,44 +40,24 @@ def flow_rank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
     edges = (edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
              .groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight")))
     nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
-             .distinct().withColumn("is_node", F.lit(True)).checkpoint())
+             .distinct().checkpoint())
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    key_type = nodes.schema["node"].dataType
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    # The virtual node is identified by a NULL id and a separate flag.
-    virtual = F.lit(None).cast(key_type)
-    real_edges = (edges.join(out_weight, "src")
-                  .select("src", F.lit(True).alias("src_is_node"), "dst", F.lit(True).alias("dst_is_node"),
-                          (F.col("weight") / F.col("_out")).alias("p")))
-    to_virtual = (nodes.join(out_weight.withColumnRenamed("src", "node"), "node", "left_anti")
-                  .select(F.col("node").alias("src"), F.lit(True).alias("src_is_node"),
-                          virtual.alias("dst"), F.lit(False).alias("dst_is_node"), F.lit(1.0).alias("p")))
-    from_virtual = nodes.select(virtual.alias("src"), F.lit(False).alias("src_is_node"),
-                                F.col("node").alias("dst"), F.lit(True).alias("dst_is_node"),
-                                F.lit(1.0 / n).alias("p"))
-    keep_virtual = nodes.limit(1).select(virtual.alias("src"), F.lit(False).alias("src_is_node"),
-                                         virtual.alias("dst"), F.lit(False).alias("dst_is_node"),
-                                         F.lit(0.0).alias("p"))
-    transitions = (real_edges.unionByName(to_virtual).unionByName(from_virtual).unionByName(keep_virtual)
-                   .repartition("src", "src_is_node").checkpoint())
+    flows = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
+    # An empty flow from each node to itself keeps nodes without in-edges in the state.
+    stay = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
+    transitions = flows.unionByName(stay).repartition("src").checkpoint()
     teleport = (1.0 - damping) / n
     tolerance = relative_error * teleport * (1.0 - damping ** check_every)
 
     def step(state: DataFrame) -> DataFrame:
-        inflow = (state.join(transitions, (state["node"].eqNullSafe(transitions["src"]))
-                             & (state["is_node"] == transitions["src_is_node"]))
-                  .groupBy(F.col("dst").alias("node"), F.col("dst_is_node").alias("is_node"))
-                  .agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        return inflow.select("node", "is_node",
-                             F.when(F.col("is_node"), F.lit(teleport) + F.lit(damping) * F.col("_in"))
-                              .otherwise(F.col("_in")).alias("rank"))
+        return (state.join(transitions, state["node"] == transitions["src"])
+                .groupBy(F.col("dst").alias("node"))
+                .agg((F.lit(teleport) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank")))
 
-    start = nodes.select("node", "is_node", F.lit(1.0 / n).alias("rank"))
-    state = start.unionByName(
-        nodes.limit(1).select(virtual.alias("node"), F.lit(False).alias("is_node"), F.lit(0.0).alias("rank"))
-    ).checkpoint()
+    state = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     done = 0
     began = time.monotonic()
     while done < max_iterations:
@@ -86,12 +66,10 @@ def flow_rank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
             state = step(state)
         state = state.checkpoint()
         done += check_every
-        change = (state.alias("a").join(previous.alias("b"),
-                                        F.col("a.node").eqNullSafe(F.col("b.node"))
-                                        & (F.col("a.is_node") == F.col("b.is_node")))
-                  .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("d")).first()["d"])
-        log.info("flow rank: %d steps, L1 change %.3g (target %.3g), %.1f s", done, change or 0.0,
+        change, total = (state.join(previous.withColumnRenamed("rank", "before"), "node")
+                         .agg(F.sum(F.abs(F.col("rank") - F.col("before"))), F.sum("rank")).first())
+        log.info("flow rank: %d steps, L1 change %.3g (target %.3g), %.1f s", done, change,
                  tolerance, time.monotonic() - began)
-        if change is not None and change < tolerance:
-            return state.where(F.col("is_node")).select("node", "rank")
+        if change < tolerance:
+            return state.withColumn("rank", F.col("rank") / F.lit(total))
     raise RuntimeError(f"the ranking has not converged after {max_iterations} steps")
