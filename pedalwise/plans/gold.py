@@ -17,7 +17,7 @@ from pedalwise.plans.silver import (
     SILVER_BIKES_CTE, SILVER_CITIES_CTE, SILVER_RENTALS_CTE, SILVER_STATIONS_CTE,
     SILVER_SUBSCRIPTIONS_CTE, SILVER_USERS_CTE, with_ctes,
 )
-from pedalwise.session import warehouse_root
+from pedalwise.session import checkpoint_root, warehouse_root
 from pedalwise.sources.layers import OutputArea
 from pedalwise.sources.tables import RawTables
 
@@ -114,6 +114,10 @@ def gold_join_loss(raw: RawTables) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("_u_any"),
                    F.sum(F.col("_u_rows") * F.coalesce("_plan_n", F.lit(0))).alias("_u_n")))
 
+    # Joined to stored counts, large partitions of a hub, a heavy rider or NULL ids can be split at run
+    # time; an aggregation between the shuffle and the join would prevent it.
+    checkpoint_root(spark)
+    bike_n, station_n, user_n = (counts.checkpoint() for counts in (bike_n, station_n, user_n))
     tagged = (rentals.select("bike_id", "station_start_id", "user_id")
               .join(bike_n, "bike_id", "left")
               .join(station_n, "station_start_id", "left")

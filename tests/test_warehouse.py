@@ -66,6 +66,33 @@ def test_join_loss_accounts_for_every_rental(spark):
         gold.enriched_rentals(raw).where(F.col("id").isNotNull()).count()
 
 
+def test_join_loss_splits_a_hub_station(spark, tmp_path):
+    # Half of all rentals start at one station, and a quarter have no bike id.
+    for name in ("bikes", "bike_stations", "cities", "user_accounts", "subscriptions"):
+        os.symlink(os.path.join(source("sf0.01"), f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    rentals = RawTables(spark, source("sf0.01")).bike_rentals
+    hub = rentals.select("start_station_id").where("start_station_id IS NOT NULL").first()[0]
+    (rentals.withColumn("start_station_id", F.when(F.hash("rental_id") % 2 == 0, F.lit(hub)).otherwise(F.col("start_station_id")))
+     .withColumn("bike_id", F.when(F.xxhash64("rental_id") % 4 != 0, F.col("bike_id")))
+     .repartition(16).write.parquet(str(tmp_path / "bike_rentals.parquet")))
+    raw = RawTables(spark, str(tmp_path))
+    expected = gold.gold_join_loss(raw).collect()
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {key: spark.conf.get(key, None) for key in large}
+    try:
+        for key, value in large.items():
+            spark.conf.set(key, value)
+        loss = gold.gold_join_loss(raw)
+        assert loss.collect() == expected
+        assert "skew=true" in loss._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def test_publication_and_refusals(spark):
     raw = RawTables(spark, source())
     g = gold.gold_daily_activity(raw)
