@@ -363,6 +363,10 @@ def run_silver_sessions(spark: SparkSession, source: str) -> DataFrame:
     return silver_sessions(RawTables(spark, source).user_session_logs)
 
 
+def run_silver_daily_summary(spark: SparkSession, source: str) -> DataFrame:
+    return silver_daily_summary(RawTables(spark, source).daily_activity_summary_old)
+
+
 # --- reference SQL (DuckDB) --------------------------------------------------------------------
 # Each statement restates what a Silver table holds, over the raw tables registered as views
 # under their own names. Tests compare the Spark jobs with them.
@@ -498,3 +502,6 @@ SILVER_SESSIONS_SQL = with_ctes(SILVER_SESSIONS_CTE) + "SELECT * FROM silver_ses
 SILVER_WEATHER_SQL = with_ctes(SILVER_WEATHER_CTE) + "SELECT * FROM silver_weather"
 SILVER_MAINTENANCE_SQL = with_ctes(SILVER_MAINTENANCE_CTE) + "SELECT * FROM silver_maintenance"
 SILVER_CAMPAIGNS_SQL = with_ctes(SILVER_CAMPAIGNS_CTE) + "SELECT * FROM silver_campaigns"
+SILVER_DAILY_SUMMARY_SQL = """
+SELECT summary_date AS date, COALESCE(total_rentals, 0) AS total_rentals, total_revenue_eur
+FROM daily_activity_summary_old WHERE summary_date IS NOT NULL"""

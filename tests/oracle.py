@@ -7,7 +7,7 @@ import duckdb
 
 TABLES = ["bike_stations", "bikes", "user_accounts", "bike_rentals", "rentals_archive_2022",
           "cities", "weather_forecast_hourly", "bike_maintenance_logs", "marketing_campaigns",
-          "subscriptions", "user_session_logs", "customer_contacts"]
+          "subscriptions", "user_session_logs", "customer_contacts", "daily_activity_summary_old"]
 
 
 SPARK_TO_DUCKDB = {"bigint": "BIGINT", "int": "INTEGER", "string": "VARCHAR", "double": "DOUBLE",
