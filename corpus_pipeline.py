@@ -26,9 +26,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without those that have a near-duplicate with a smaller id."""
-    copies = near_duplicate_components(docs).where("NOT kept").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Documents without those that have a near-duplicate with a smaller id; of equal rows with an id one stays."""
+    ids = near_duplicate_components(docs).where("id IS NOT NULL").groupBy(F.col("id").alias("doc_id")).agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    kept = docs.join(ids.where("NOT kept"), "doc_id", "left_anti").select(docs.columns)
+    repeated = ids.where("kept AND rows > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").union(kept.join(repeated, "doc_id", "left_semi").distinct())
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

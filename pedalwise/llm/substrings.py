@@ -105,15 +105,17 @@ def _repeated_parts(texts: DataFrame, size: int, length: int, filters, log_bits:
 
 def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 20,
                    log_bits: int = 27) -> DataFrame:
-    """Word spans that a window starting earlier also holds: ``(id, start, stop)``, stop excluded.
+    """Word spans that a window starting earlier also holds: ``(id, version, start, stop)``, stop excluded.
 
-    Spans of one document may touch or overlap. ``log_bits`` sets the size of the bit filter that is
+    ``version`` is ``hash(text)``: rows with the same id and text are one document, and other texts of
+    that id are documents of their own. Spans of one document may touch or overlap. ``log_bits`` sets the size of the bit filter that is
     sent to the tasks (2**27 bits are 16 MB); it affects speed, not results. Documents with a null id
     or fewer than ``size`` words have no spans and repeat nothing.
     """
     if size < 2:
         raise ValueError("a window needs at least two words")
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
+    texts = texts.withColumn("version", F.hash("text"))
     spark, buckets = documents.sparkSession, min(bucket_count(texts), 1 << (log_bits - 3))
     filters: list = []
     for length in _levels(size):
@@ -123,7 +125,7 @@ def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
+            ids, versions = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "version"))
             found = []
             for words in hashed_words(batch.column("text")):
                 alive, key = _candidates(words.hashes, words.first, size, filters.value, log_bits)
@@ -132,41 +134,48 @@ def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                     hashes = window_hashes(words.hashes, size)[at]
                     owner = np.searchsorted(words.first, at, "right") - 1
                     route = hashes if key is None else key[at]
-                    found.append((hashes, ids[words.rows][owner], (at - words.first[owner]).astype(np.int32), route))
+                    found.append((hashes, ids[words.rows][owner], versions[words.rows][owner],
+                                  (at - words.first[owner]).astype(np.int32), route))
             if found:
-                hashes, owner, start, route = (np.concatenate(x) for x in zip(*found))
+                hashes, owner, version, start, route = (np.concatenate(x) for x in zip(*found))
+                order, settled = _later_copies(hashes, owner, version, start)
+                hashes, owner, version, start, route = (x[order] for x in (hashes, owner, version, start, route))
                 bucket = (route >> np.uint64(64 - buckets.bit_length() + 1)).astype(np.int32)
-                order, later = _later_copies(hashes, owner, start)
                 # A copy of an earlier window of this batch is settled; it travels without a hash, to a
                 # bucket chosen by its document, so that no popular passage fills a bucket.
-                settled = np.zeros(len(order), bool)
-                settled[order[later]] = True
                 bucket[settled] = owner[settled] % buckets
-                yield packed(bucket, {"hashes": np.where(settled, 0, hashes), "owner": owner, "start": start})
+                yield packed(bucket, {"hashes": np.where(settled, 0, hashes), "owner": owner, "version": version, "start": start})
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in bucket_runs(batches):
             hashes, owner = unpacked(rows, "hashes", np.uint64), unpacked(rows, "owner", np.int64)
-            start = unpacked(rows, "start", np.int32)
-            order, later = _later_copies(hashes, owner, start)
+            version, start = unpacked(rows, "version", np.int32), unpacked(rows, "start", np.int32)
+            order, later = _later_copies(hashes, owner, version, start)
             gone = np.concatenate([order[later & (hashes[order] != 0)], np.flatnonzero(hashes == 0)])
-            owner, start = owner[gone], start[gone]
-            order = np.lexsort((start, owner))
-            owner, start = owner[order], start[order]
+            owner, version, start = owner[gone], version[gone], start[gone]
+            order = np.lexsort((start, version, owner))
+            owner, version, start = owner[order], version[order], start[order]
             head = np.ones(len(owner), bool)
-            head[1:] = (owner[1:] != owner[:-1]) | (start[1:] > start[:-1] + size)
+            head[1:] = (owner[1:] != owner[:-1]) | (version[1:] != version[:-1]) | (start[1:] > start[:-1] + size)
             cuts = np.flatnonzero(head)
             last = np.append(cuts[1:], len(owner)) - 1 if len(cuts) else cuts
-            yield pa.RecordBatch.from_pydict({"id": owner[cuts], "start": start[cuts],
+            yield pa.RecordBatch.from_pydict({"id": owner[cuts], "version": version[cuts], "start": start[cuts],
                                               "stop": (start[last] + size).astype(np.int32)})
 
-    exchanged = by_bucket(texts.mapInArrow(windows, "bucket int, hashes binary, owner binary, start binary"), buckets)
-    return exchanged.mapInArrow(spans, "id long, start int, stop int")
+    exchanged = by_bucket(texts.mapInArrow(windows, "bucket int, hashes binary, owner binary, version binary, start binary"), buckets)
+    return exchanged.mapInArrow(spans, "id long, version int, start int, stop int")
 
 
-def _later_copies(hashes: np.ndarray, owner: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order by (hash, document, start), and which entries in it follow one of the same hash."""
-    order = np.lexsort((start, owner, hashes))
+def _later_copies(hashes: np.ndarray, owner: np.ndarray, version: np.ndarray,
+                  start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct windows by (hash, document, start), and which of them follow one of the same hash.
+
+    A document that comes in several rows has each window several times; these are one and the same.
+    """
+    order = np.lexsort((start, version, owner, hashes))
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([x[order[1:]] != x[order[:-1]] for x in (hashes, owner, version, start)], axis=0)
+    order = order[new]
     later = np.zeros(len(order), bool)
     later[1:] = hashes[order[1:]] == hashes[order[:-1]]
     return order, later
@@ -180,13 +189,16 @@ def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_
     white space behind it. Adds ``n_words`` and ``n_removed`` (long) and ``kept_sha256``, the digest of
     the kept words joined by single spaces; input columns of these names are replaced. Unaffected
     texts stay as they are, byte for byte. Null and empty texts have no words and stay as they are.
-    Rows with a null id are kept unchanged. Rows that repeat an id are cut alike.
+    Rows with a null id are kept unchanged. Rows with the same id and text are one document, which
+    does not repeat itself: they are cut alike, and only what occurs earlier elsewhere goes.
     """
     added = ["n_words", "n_removed", "kept_sha256"]
     marks = (repeated_spans(documents, id_col, text_col, size)
-             .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("__spans")))
+             .groupBy("id", "version").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("__spans")))
     documents = documents.drop(*added)
-    joined = documents.join(marks.withColumnRenamed("id", "__id"), F.col(id_col).cast("long") == F.col("__id"), "left").drop("__id")
+    marks = marks.withColumnsRenamed({"id": "__id", "version": "__version"})
+    same = (F.col(id_col).cast("long") == F.col("__id")) & (F.hash(text_col) == F.col("__version"))
+    joined = documents.join(marks, same, "left").drop("__id", "__version")
     schema = T.StructType([*documents.schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept_sha256", T.StringType())])
 

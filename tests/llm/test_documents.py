@@ -50,6 +50,17 @@ def test_repeated_passages_match_a_search_of_all_windows(spark):
     assert result[33].text.startswith("Before  it\n") and result[33].score == "mine"
 
 
+def test_passages_of_a_repeated_row_stay(spark):
+    """A row that comes twice is one document; another text of its id is not, and loses only what it repeats."""
+    once, other, own = (" ".join(sentence(seed, 40)) for seed in (11, 12, 13))
+    rows = [(1, once), (1, once), (2, other + " " + once), (3, own), (3, own + " " + other)]
+    for parts in (1, 5):
+        table = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        result = sorted((r.doc_id, r.n_words, r.n_removed) for r in remove_repeated_passages(table).collect())
+        assert result[:3] == [(1, 40, 0), (1, 40, 0), (2, 80, 40)]
+        assert sorted(n_words - n_removed for _, n_words, n_removed in result[3:]) == [0, 40]
+
+
 def near_duplicate_groups(rows):
     """Shingle count and group of every document with an id, from a comparison of all pairs."""
     sets = {}

@@ -11,6 +11,7 @@ import corpus_pipeline
 from pedalwise.llm import chat, urls, vector_search, warc
 from pedalwise.sources.tables import table_scan
 from tests.conftest import sf_dir
+from tests.llm.texts import sentence
 
 
 def test_nearest_vectors_match_a_full_search(spark):
@@ -84,6 +85,15 @@ def test_url_rules_and_models(spark):
     assert urls.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
 
 
+def test_pipeline_keeps_one_of_equal_rows(spark):
+    one, two = (" ".join(sentence(seed, 60)) for seed in (21, 22))
+    rows = [(1, one), (1, one), (2, two), (3, one), (None, two), (4, "short"), (4, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    kept = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, two), (1, one), (2, two), (4, "another text"), (4, "short")]
+    assert {r.text for r in corpus_pipeline.new_passages(spark, kept, "").where("doc_id = 1").collect()} == {one}
+
+
 def test_pipeline_keeps_clean_documents(spark):
     source = sf_dir("sf0.01")
     docs = table_scan(spark, source, "documents")
