@@ -15,13 +15,15 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 
 def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order: str = "turn", speaker: str = "role",
-                        text: str = "text", section_turns: int = 64) -> DataFrame:
+                        text: str = "text", section_turns: int = 64, context_turns: int = 16) -> DataFrame:
     """One chat text per participant and dialogue: ``(conversation, section, assistant, text, mask)``.
 
     ``mask`` lists ``(start, length)`` in characters of what the assistant says, each with the mark
     that ends its turn. The speaker ``system`` stays the system and gets no rendering of its own; a
     dialogue without other speakers gives no rows. Dialogues come in sections by turn number,
-    ``section_turns`` numbers each, so that no text and no task grows with a dialogue's length.
+    ``section_turns`` numbers each, so that no text and no task grows with a dialogue's length. Every
+    later section begins with what the system said before and the turns of the ``context_turns`` numbers
+    before it; the mask leaves these out, as they are learned in their own section.
     Turns with a null number come first, in the section of number 0. Exact repetitions of a turn count
     once, and other turns of the same number are ordered by speaker and text. Null and blank speakers
     are ``unknown``, null texts are empty, and turns without a conversation id are left out. Turn marks
@@ -33,15 +35,21 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order:
         F.col(conversation).alias("conv"), F.col(order).cast("long").alias("nr"),
         F.regexp_replace(who, r"<\|im_", "<| im_").alias("who"), said.alias("said"))
     clean = clean.withColumn("section", F.coalesce(F.floor(F.col("nr") / section_turns), F.lit(0)))
-    sections = clean.groupBy("conv", "section").agg(
-        F.sort_array(F.collect_set(F.struct("nr", "who", "said"))).alias("turns"))
+    last = F.coalesce(F.floor((F.col("nr") + context_turns) / section_turns), F.lit(0))
+    placed = clean.withColumn("place", F.explode(F.sequence("section", F.greatest("section", last))))
+    system = clean.where("who = 'system'").join(
+        clean.select("conv", F.col("section").alias("place")).distinct(), "conv").where("place > section")
+    columns = ["conv", "place", "nr", "who", "said", (F.col("place") > F.col("section")).alias("before")]
+    sections = placed.select(columns).union(system.select(columns)).groupBy("conv", F.col("place").alias("section")).agg(
+        F.sort_array(F.collect_set(F.struct("nr", "who", "said", "before"))).alias("turns")
+    ).where(F.exists("turns", lambda t: ~t["before"]))
     speakers = clean.where("who != 'system'").select("conv", F.col("who").alias("assistant")).distinct()
 
     own = lambda t: t["who"] == F.col("assistant")
     head = lambda t: F.concat(F.lit(OPEN), F.when(own(t), "assistant").when(t["who"] == "system", "system").otherwise(
         F.concat(F.lit("user name="), t["who"])), F.lit("\n"))
     parts = F.transform("turns", lambda t: F.struct(
-        head(t).alias("head"), F.concat(t["said"], F.lit(CLOSE)).alias("body"), own(t).alias("own")))
+        head(t).alias("head"), F.concat(t["said"], F.lit(CLOSE)).alias("body"), (own(t) & ~t["before"]).alias("own")))
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
     spans = F.aggregate("parts", nothing, lambda done, p: F.struct(
         (done["at"] + F.length(p["head"]) + F.length(p["body"])).alias("at"),

@@ -70,6 +70,19 @@ def test_chat_texts_from_each_point_of_view(spark):
     assert texts[3, 0, "ann"].mask == []
 
 
+def test_later_sections_of_a_dialogue_begin_with_its_context(spark):
+    # Chat turns made up for this test.
+    rows = [(1, 0, "system", "Be kind.")] + [(1, i, "ann" if i % 2 else "ben", f"turn {i}") for i in range(1, 10)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    result = chat.rotate_perspectives(table, section_turns=4, context_turns=2).where("assistant = 'ann'").collect()
+    texts = {r.section: r for r in result}
+    said = {s: [t.split("\n")[1] for t in r.text.split(chat.CLOSE)[:-1]] for s, r in texts.items()}
+    assert said == {0: ["Be kind.", *(f"turn {i}" for i in range(1, 4))], 1: ["Be kind.", *(f"turn {i}" for i in range(2, 8))],
+                    2: ["Be kind.", *(f"turn {i}" for i in range(6, 10))]}
+    learned = [r.text[m.start:m.start + m.length] for _, r in sorted(texts.items()) for m in r.mask]
+    assert learned == [f"turn {i}{chat.CLOSE}" for i in range(1, 10, 2)]
+
+
 def test_url_rules_and_models(spark):
     rows = [(1, "http://example.com/en/1"), (2, "HTTP://WWW.Example.COM/en/1?x#y"), (3, "ftp://a.net/es/"), (4, "x://com/"), (5, "x://net/de"),
             (6, None), (7, "no host"), (8, "x://notexample.com/en/"), (9, "x://com?/"), (5, "x://net/de")]
