@@ -1,7 +1,9 @@
 """Operators on documents against plain Python versions of what they compute."""
 
 import collections
+import functools
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -186,13 +188,61 @@ def test_baseline_scores_match_plain_counts(spark):
         assert result[i].base_score == pytest.approx(expected) and result[i].score < 0
 
 
-def test_tree_gives_probabilities_that_add_up_to_one(spark):
-    tree = language_model.grow_tree(spark.createDataFrame([("a b ab",), ("abba",), (None,)], "text string"), 1, 4)
-    context = np.frombuffer(b"\n\n\nab", np.uint8)
-    start = sum(int(c) << 8 * (5 - i) for i, c in enumerate(context))
-    every = np.uint64(start) + np.arange(256, dtype=np.uint64)
-    assert (10 ** tree._evaluate(every)).sum() == pytest.approx(1)
-    assert tree.log10(["ab"])[0] > tree.log10(["zq"])[0]
+def test_tree_gives_probabilities_that_add_up_to_one():
+    start = np.uint64(int.from_bytes(b"\n\n\nab\0", "big"))
+    every = start + np.arange(256, dtype=np.uint64)
+    seen, often = np.unique(language_model._contexts([b"a b ab", b"abba", b""])[0], return_counts=True)
+    grams, counts = language_model.summed_by_key(np.concatenate([seen, every]), np.concatenate([often, np.zeros(256, int)]))
+    chances, ends = language_model.grow_branches(grams, counts)
+    scores = language_model.log10_chances(grams, chances, language_model.grow_top(*ends))
+    assert (10 ** scores[np.isin(grams, every)]).sum() == pytest.approx(1)
+
+
+def plain_tree_scores(training, texts):
+    """Context-tree weighting with dictionaries, over the counts of whole 6-byte strings."""
+    def strings(text):
+        data = b"\n" * 5 + b" ".join(w.translate(LOWER) for w in words(text)) + b"\n"
+        return [data[i:i + 6] for i in range(len(data) - 5)]
+
+    nodes = collections.defaultdict(lambda: [0, 0])
+    for gram, often in collections.Counter(g for t in training for g in strings(t)).items():
+        for bit, size in itertools.product(range(8), range(6)):
+            nodes[gram[5 - size:5], bit, gram[5] >> 8 - bit][gram[5] >> 7 - bit & 1] += often
+    below, weight = collections.defaultdict(float), {}
+    for context, *choice in sorted(nodes, key=lambda n: -len(n[0])):
+        zeros, ones = nodes[context, *choice]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        longer = below[context, *choice] if len(context) < 5 else own
+        weight[context, *choice] = 1 / (1 + math.exp(min(60, max(-60, longer - own))))
+        if context:
+            below[context[1:], *choice] += np.logaddexp(own, longer) - math.log(2) if len(context) < 5 else own
+
+    @functools.cache
+    def score(gram):
+        total = 0
+        for bit in range(8):
+            one = None
+            for size in range(5, -1, -1):
+                node = gram[5 - size:5], bit, gram[5] >> 8 - bit
+                if node in weight:
+                    here = (nodes[node][1] + 0.5) / (sum(nodes[node]) + 1)
+                    one = here if one is None else weight[node] * here + (1 - weight[node]) * one
+            one = 0.5 if one is None else one
+            total += math.log10(one if gram[5] >> 7 - bit & 1 else 1 - one)
+        return total
+
+    return [sum(map(score, strings(t))) for t in texts]
+
+
+def test_tree_scores_count_rare_contexts_of_a_large_corpus(spark):
+    """Contexts seen once matter however much other text there is."""
+    table, rows = documents(spark)
+    rows = [r for r in rows if r[0] is not None] + [(1000 + i, "ba ke li " * 50_000) for i in range(3)]
+    learn = F.col("doc_id") % 3 != 0
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    result = {r.id: r.score for r in language_model.score_texts(table, learn).collect()}
+    expected = plain_tree_scores([t for i, t in rows if i % 3], [t for _, t in rows])
+    assert [result[i] for i, _ in rows] == pytest.approx(expected, rel=1e-4)
 
 
 def test_language_model_beats_the_baseline_on_held_out_text(spark):
