@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -56,25 +58,38 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def check_columns(table: str, stored: Iterable[str], declared: T.StructType) -> None:
+    """Raise ``ValueError`` when a stored table lacks a declared column."""
+    stored = {c.lower() for c in stored}
+    missing = [c for c in declared.names if c.lower() not in stored]
+    if missing:
+        raise ValueError(f"table {table} lacks the columns {', '.join(missing)}")
+
+
 def table_scan(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``base`` with its declared columns and types.
+    """Read table ``name`` from the folder ``base``, raw tables with their declared columns and types.
 
-    Declaring the schema skips Parquet schema inference (a footer-reading job per table) and
-    projects the declared columns only; later projections prune further. A stored column whose
-    type differs from the declaration fails the read; a declared column absent from the files
-    reads as NULL, as the raw layer promises no columns beyond their names.
+    Later projections prune the columns further. A declared column that the files lack raises
+    ``ValueError``, and a stored column of another type fails the read.
     """
-    schema = RAW_SCHEMAS.get(name)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(base, name))
+    path, schema = table_path(base, name), RAW_SCHEMAS.get(name)
+    stored = spark.read.parquet(path)
+    if schema is None:
+        return stored
+    check_columns(name, stored.columns, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 class RawTables:
-    """Lazy accessor for the raw tables stored under one folder (one handle per table)."""
+    """Lazy accessor for the raw tables stored under one folder or catalog schema (one handle per table).
+
+    ``reader`` gives the table of a name; by default it reads ``<base>/<name>.parquet``.
+    """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, reader: Callable[[str], DataFrame] | None = None):
         self.spark = spark
         self.base = base
+        self._reader = reader or (lambda name: table_scan(spark, base, name))
         self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -84,5 +99,5 @@ class RawTables:
 
     def read(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = table_scan(self.spark, self.base, name)
+            self._tables[name] = self._reader(name)
         return self._tables[name]
