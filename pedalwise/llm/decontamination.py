@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pedalwise.llm.exchange import shared
 from pedalwise.sources.tables import table_scan
 
-_ITEMS_AT_ONCE = 20_000
+_CHARACTERS_AT_ONCE = 4_000_000
 
 
 def normalised(text: str | None) -> str:
@@ -31,6 +31,12 @@ def pieces(item: str, budget: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a]
 
 
+def _whole(text: str, start: int, stop: int) -> bool:
+    """Whether ``text[start:stop]`` neither begins nor ends within a word."""
+    before, after = text[max(0, start - 1):start + 1], text[stop - 1:stop + 1]
+    return not (len(before) == 2 and before.isalnum() or len(after) == 2 and after.isalnum())
+
+
 def edit_distance_within(pattern: str, text: str) -> tuple[int, int]:
     """Least edit distance of ``pattern`` to any part of ``text``, and where the first such part ends.
 
@@ -77,7 +83,7 @@ class _Matcher:
                 budget = len(item) // self.per_edit
                 # Hits of the same item at nearly the same place lead to the same comparison.
                 place = (number, start // (budget + 1))
-                if place in seen or best.get(number) == 0:
+                if place in seen or best.get(number) == 0 or budget == 0 and not _whole(text, start, start + len(item)):
                     continue
                 seen.add(place)
                 region = text[max(0, start - 2 * budget - 1):start + len(item) + 2 * budget + 1]
@@ -88,25 +94,25 @@ class _Matcher:
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      item_col: str = "item_id", item_text_col: str = "text", per_edit: int = 20,
-                      shortest: int = 20) -> DataFrame:
+                      item_col: str = "item_id", item_text_col: str = "text", per_edit: int = 20) -> DataFrame:
     """Items found in documents: ``(id, item_id, distance)``, one row per document and item.
 
     One edit per ``per_edit`` characters is allowed. Case and the amount of white space do not count.
-    Items of fewer than ``shortest`` characters, null ones included, are too common to prove anything
-    and are not searched for. Null and empty documents match nothing; documents with a null or a
-    repeated id match like all others. A large benchmark is searched for in portions of 20,000 items,
-    with one pass over the documents for each.
+    Shorter items must occur unchanged and as whole words. Null and blank items, and null and empty
+    documents, match nothing; documents with a null or a repeated id match like all others. A large
+    benchmark is searched for in portions of 4 million characters, with one pass over the documents for
+    each, so that no task holds more of it at a time.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    portions, portion = [], []
+    portions, portion, size = [], [], 0
     for row in benchmark.select(F.col(item_col).cast("long"), item_text_col).distinct().toLocalIterator():
         item = normalised(row[1])
-        if len(item) >= shortest:
+        if item:
             portion.append((row[0], item))
-        if len(portion) == _ITEMS_AT_ONCE:
+            size += len(item)
+        if size >= _CHARACTERS_AT_ONCE:
             portions.append(shared(documents.sparkSession, portion))
-            portion = []
+            portion, size = [], 0
     portions.append(shared(documents.sparkSession, portion))
 
     def matches_of(items):

@@ -29,6 +29,7 @@ from pedalwise.llm.words import hashed_words, mix
 from pedalwise.sources.tables import table_scan
 
 DEPTH, _TOP, _FREQUENT, _CHUNK = 5, 2, 1 << 18, 12 << 20
+_NO_ID = -(1 << 63)
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _END = np.uint64(1)
 _EIGHT = np.uint64(8)
@@ -314,7 +315,7 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
     with A-Z lower-cased, and one end. ``base_score`` is the log10 probability by smoothed word counts,
     ``score`` that by the context tree; ``n_known`` counts tokens that the training texts hold. Null and
     empty texts are a lone end. Rows are scored one by one, so repeated ids are added up; rows with a
-    null id count as one document. Without training texts every byte is a coin toss per bit.
+    null id count as one document, to which the smallest long belongs, too. Without training texts every byte is a coin toss per bit.
     """
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), learn.alias("learn"))
     spark, buckets = documents.sparkSession, max(16, bucket_count(rows) // 4)
@@ -344,7 +345,7 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
         known, often = head.value
         logs = np.log10(often + 0.5)
         for batch in batches:
-            ids = batch.column("id").fill_null(-1).to_numpy(zero_copy_only=False)
+            ids = batch.column("id").fill_null(_NO_ID).to_numpy(zero_copy_only=False)
             n_tokens, n_known, base = np.ones(len(ids), np.int64), np.zeros(len(ids), np.int64), np.zeros(len(ids))
             rest = []
             for w in hashed_words(batch.column("text"), lower=True):
@@ -383,7 +384,7 @@ def score_texts(documents: DataFrame, learn: Column, id_col: str = "doc_id", tex
             at = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
             count = np.where(known[at] == keys, often[at], 0) if len(known) else np.zeros(len(keys), np.int64)
             ids, found, base = _summed(owners, (count > 0).astype(np.int64), np.log10(count + 0.5))
-            yield pa.RecordBatch.from_pydict({"id": pa.array(ids, mask=ids < 0), "n_tokens": np.zeros(len(ids), np.int64),
+            yield pa.RecordBatch.from_pydict({"id": pa.array(ids, mask=ids == _NO_ID), "n_tokens": np.zeros(len(ids), np.int64),
                                               "n_known": found, "base": base})
 
     table = counts.selectExpr("bucket", "NULL AS id", "NULL AS n_tokens", "NULL AS n_known", "NULL AS base",

@@ -48,7 +48,7 @@ def sketch(owner: np.ndarray, hashes: np.ndarray, documents: int, size: int = CO
     empty = np.iinfo(np.uint64).max
     done = np.full((documents, size), empty, np.uint64)
     open_rows, filling = np.arange(documents), done
-    keep = np.uint64((1 << 56) - 1)
+    keep = np.uint64((1 << 55) - 1)  # leaves 9 bits for up to 512 rounds
     for turn in range(2 * size):
         if not len(owner):
             break
@@ -59,7 +59,7 @@ def sketch(owner: np.ndarray, hashes: np.ndarray, documents: int, size: int = CO
             coordinate = turn - size
         # The round is the value's leading part, so that earlier rounds win.
         flat = filling.reshape(-1)
-        np.minimum.at(flat, owner * size + coordinate, (np.uint64(turn) << np.uint64(56)) | (mix(drawn) & keep))
+        np.minimum.at(flat, owner * size + coordinate, (np.uint64(turn) << np.uint64(55)) | (mix(drawn) & keep))
         still = (filling == empty).any(axis=1)
         if not still.all():
             done[open_rows[~still]] = filling[~still]

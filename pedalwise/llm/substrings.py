@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalwise.llm.exchange import bucket_count, bucket_runs, by_bucket, packed, shared, summed_by_key, unpacked
-from pedalwise.llm.words import hashed_words, window_hashes, windows_within
+from pedalwise.llm.words import hashed_words, mix, window_hashes, windows_within
 from pedalwise.sources.tables import table_scan
 
 _WORD_AND_SPACE = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
@@ -51,7 +51,7 @@ def _levels(size: int) -> list[int]:
 
 
 def _set_bits(filter_bits: np.ndarray, hashes: np.ndarray, log_bits: int) -> np.ndarray:
-    slot = hashes >> np.uint64(64 - log_bits)
+    slot = mix(hashes) >> np.uint64(64 - log_bits)
     return (filter_bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
@@ -82,6 +82,7 @@ def _repeated_parts(texts: DataFrame, size: int, length: int, filters, log_bits:
                     found.append(every[reach == every])
             if found:
                 hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+                hashes = mix(hashes)  # the parts have small hashes by choice, which would crowd few buckets
                 bucket = (hashes >> np.uint64(64 - buckets.bit_length() + 1)).astype(np.int32)
                 yield packed(bucket, {"hashes": hashes, "often": np.minimum(counts, 2).astype(np.uint8)})
 
@@ -140,7 +141,7 @@ def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                 hashes, owner, version, start, route = (np.concatenate(x) for x in zip(*found))
                 order, settled = _later_copies(hashes, owner, version, start)
                 hashes, owner, version, start, route = (x[order] for x in (hashes, owner, version, start, route))
-                bucket = (route >> np.uint64(64 - buckets.bit_length() + 1)).astype(np.int32)
+                bucket = (mix(route) >> np.uint64(64 - buckets.bit_length() + 1)).astype(np.int32)
                 # A copy of an earlier window of this batch is settled; it travels without a hash, to a
                 # bucket chosen by its document, so that no popular passage fills a bucket.
                 bucket[settled] = owner[settled] % buckets

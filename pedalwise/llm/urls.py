@@ -41,7 +41,7 @@ def matching_rule(rules) -> Column:
 
 def _grams(urls: DataFrame, order: int) -> DataFrame:
     """A row for each character of each URL and its end, with the ``order`` characters before it."""
-    padded = F.concat(F.lit(_START * order), "host", "path", F.lit(_END))
+    padded = F.concat(F.lit(_START * order), "url", F.lit(_END))
     return urls.withColumn("padded", padded).select(
         "*", F.explode(F.sequence(F.lit(1), F.length("padded") - order)).alias("at")).select(
         *urls.columns, F.expr(f"substring(padded, at, {order + 1})").alias("gram"))
@@ -73,16 +73,17 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     with the rule's; the longest wins. The models learn from four fifths of the URLs with a rule. The
     margin is the score below which ``wrongly_rejected`` of the accepted URLs of the remaining fifth
     lie, and at most 0. ``score`` is the log-likelihood difference per character, positive for URLs like
-    accepted ones. Null URLs and texts without ``://`` have no host and no path and are judged as such.
+    accepted ones. The models read whole URLs, the query string included; only the rules look at host and path
+    alone. Null URLs count as empty, and texts without ``://`` have no host and no path.
     Null and repeated ids are allowed; each row gets its verdict.
     """
-    host, path = url_parts(F.col(url_col))
-    parsed = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path")).withColumn("by", matching_rule(rules))
+    whole = F.coalesce(F.col(url_col), F.lit(""))
+    rows = pages.select(F.col(id_col).alias("id"), whole.alias("url"))
     # Equal URLs are scored once.
-    urls = parsed.groupBy("host", "path").agg(F.first("by").alias("by"), F.count("*").alias("n"))
-    urls = stored(urls.withColumn("key", F.xxhash64("host", "path")).withColumn(
+    urls = rows.groupBy("url").agg(F.count("*").alias("n")).withColumns(dict(zip(("host", "path"), url_parts(F.col("url")))))
+    urls = stored(urls.withColumn("by", matching_rule(rules)).withColumn("key", F.xxhash64("url")).withColumn(
         "learn", F.when(F.pmod("key", F.lit(5)) > 0, F.col("by.verdict"))))
-    grams = _grams(urls.select("key", "learn", "n", "host", "path"), order).groupBy("key", "learn", "n", "gram").agg(F.count("*").alias("times"))
+    grams = _grams(urls.select("key", "learn", "n", "url"), order).groupBy("key", "learn", "n", "gram").agg(F.count("*").alias("times"))
     grams = stored(grams)
     weight = lambda kind: F.sum(F.when(F.col("learn") == kind, F.col("n") * F.col("times")).otherwise(0)).alias(kind)
     ratios = _log_ratios(stored(grams.groupBy("gram").agg(weight("allow"), weight("block"))), order)
@@ -91,8 +92,8 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     margin = scored.where("learn IS NULL AND by.verdict = 'allow'").agg(
         F.least(F.lit(0.0), F.coalesce(F.percentile_approx("score", wrongly_rejected, 10000), F.lit(0.0)))).first()[0]
     verdict = F.coalesce("by.verdict", F.when(F.col("score") < margin, "block").otherwise("allow"))
-    judged = scored.select("host", "path", F.col("by.rule").alias("rule"), verdict.alias("verdict"), "score")
-    return parsed.select("id", "host", "path").join(judged, ["host", "path"]).select(
+    judged = scored.select("url", "host", "path", F.col("by.rule").alias("rule"), verdict.alias("verdict"), "score")
+    return rows.join(judged, "url").select(
         "id", "host", "path", "rule", "verdict", "score")
 
 

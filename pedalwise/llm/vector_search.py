@@ -58,8 +58,8 @@ def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector
     """The ``k`` nearest other vectors of every query row: ``(query_id, rank, id, score)``.
 
     All rows are candidates. Vectors that are null or zero, hold a null or non-finite component, or have
-    a null id take no part, nor do those of another length than most. Ties go to the smaller id; a row
-    never finds itself or another row of its own id. ``certainty`` scales the error bounds (3: about
+    a null id take no part, nor do those of another length than most. Ties go to the smaller id; a
+    vector never finds itself. Rows that repeat an id count as one vector, the smallest in array order. ``certainty`` scales the error bounds (3: about
     one estimate in 400 lies outside). Vectors and queries meet in blocks of about the given sizes.
     """
     value = F.col(vector_col)
@@ -67,6 +67,7 @@ def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector
         F.exists(value, lambda x: x != 0)
     usable = vectors.where(whole & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), value.cast("array<double>").alias("vector"), is_query.alias("asks"))
+    usable = usable.groupBy("id").agg(F.min("vector").alias("vector"), F.bool_or("asks").alias("asks"))
     sizes = usable.groupBy(F.size("vector").alias("size")).agg(
         F.count("*").alias("n"), F.sum(F.col("asks").cast("int")).alias("q")).orderBy(F.desc("n"), "size").first()
     size, rows, asking = (sizes["size"], sizes.n, sizes.q or 0) if sizes else (1, 0, 0)

@@ -155,11 +155,12 @@ def test_benchmark_items_with_few_edits_are_found(spark):
     item = " ".join(sentence(5, 20))
     edited = item.replace("a", "", 2).upper()
     rows = [(1, "x " + item + " y"), (2, "some\n" + edited.replace(" ", "  ")), (3, " ".join(sentence(6, 50))), (4, None), (5, ""),
-            (6, item[:len(item) // 2]), (None, item)]
+            (6, item[:len(item) // 2]), (None, item),
+            (7, "a SHORT, b"), (8, "shorts or ashort")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame([(9, item), (8, None), (7, "short"), (9, item)], "item_id long, text string")
     found = {(r.id, r.item_id): r.distance for r in benchmark_matches(table, items).collect()}
-    assert found == {(1, 9): 0, (2, 9): 2, (None, 9): 0}
+    assert found == {(1, 9): 0, (2, 9): 2, (None, 9): 0, (7, 7): 0}
     assert benchmark_matches(table, items.limit(0)).count() == 0
 
 
