@@ -45,8 +45,10 @@ def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which no benchmark item occurs."""
-    leaks = benchmark_matches(docs, table_scan(spark, sf_dir, "benchmark")).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    # Rows are told apart by id and text, as ids may be missing or repeated.
+    row = F.xxhash64("doc_id", "text")
+    leaks = benchmark_matches(docs.select(row.alias("doc_id"), "text"), table_scan(spark, sf_dir, "benchmark"))
+    return docs.join(leaks.select(F.col("id").alias("_leak")).distinct(), row == F.col("_leak"), "left_anti").select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
