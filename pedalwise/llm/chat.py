@@ -6,7 +6,7 @@ a named user. Only the assistant's own turns are to be learned; their places are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalwise.sources.tables import table_scan
@@ -21,9 +21,9 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order:
     ``mask`` lists ``(start, length)`` in characters of what the assistant says, each with the mark
     that ends its turn. The speaker ``system`` stays the system and gets no rendering of its own; a
     dialogue without other speakers gives no rows. Dialogues come in sections by turn number,
-    ``section_turns`` numbers each, so that no text and no task grows with a dialogue's length. Every
-    later section begins with what the system said before and the turns of the ``context_turns`` numbers
-    before it; the mask leaves these out, as they are learned in their own section.
+    ``section_turns`` numbers each, so that no text and no task grows with a dialogue's length. A section is
+    rendered for those who speak in it. Later sections begin with what the system said last and the turns of
+    the ``context_turns`` numbers before; the mask leaves these out, as they are learned in their own section.
     Turns with a null number come first, in the section of number 0. Exact repetitions of a turn count
     once, and other turns of the same number are ordered by speaker and text. Null and blank speakers
     are ``unknown``, null texts are empty, and turns without a conversation id are left out. Turn marks
@@ -37,13 +37,17 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order:
     clean = clean.withColumn("section", F.coalesce(F.floor(F.col("nr") / section_turns), F.lit(0)))
     last = F.coalesce(F.floor((F.col("nr") + context_turns) / section_turns), F.lit(0))
     placed = clean.withColumn("place", F.explode(F.sequence("section", F.greatest("section", last))))
-    system = clean.where("who = 'system'").join(
-        clean.select("conv", F.col("section").alias("place")).distinct(), "conv").where("place > section")
     columns = ["conv", "place", "nr", "who", "said", (F.col("place") > F.col("section")).alias("before")]
-    sections = placed.select(columns).union(system.select(columns)).groupBy("conv", F.col("place").alias("section")).agg(
+    # What the system said last before each section; one row per section, however long the dialogue is.
+    turn = F.struct(F.col("section").alias("of"), "nr", "who", "said")
+    earlier = Window.partitionBy("conv").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    system = (clean.groupBy("conv", F.col("section").alias("place")).agg(F.max(F.when(F.col("who") == "system", turn)).alias("last"))
+              .withColumn("last", F.max("last").over(earlier)).where("last IS NOT NULL")
+              .select("conv", "place", "last.nr", "last.who", "last.said", F.lit(True).alias("before")))
+    sections = placed.select(columns).union(system).groupBy("conv", F.col("place").alias("section")).agg(
         F.sort_array(F.collect_set(F.struct("nr", "who", "said", "before"))).alias("turns")
     ).where(F.exists("turns", lambda t: ~t["before"]))
-    speakers = clean.where("who != 'system'").select("conv", F.col("who").alias("assistant")).distinct()
+    speakers = clean.where("who != 'system'").select("conv", "section", F.col("who").alias("assistant")).distinct()
 
     own = lambda t: t["who"] == F.col("assistant")
     head = lambda t: F.concat(F.lit(OPEN), F.when(own(t), "assistant").when(t["who"] == "system", "system").otherwise(
@@ -56,7 +60,7 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order:
         F.when(p["own"], F.array_append(done["spans"], F.struct(
             (done["at"] + F.length(p["head"])).alias("start"), F.length(p["body"]).alias("length"))))
         .otherwise(done["spans"]).alias("spans")), lambda done: done["spans"])
-    return (sections.join(speakers, "conv").withColumn("parts", parts)
+    return (sections.join(speakers, ["conv", "section"]).withColumn("parts", parts)
             .select(F.col("conv").alias(conversation), "section", "assistant",
                     F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["body"])), "").alias("text"),
                     spans.alias("mask")))

@@ -62,12 +62,13 @@ def test_chat_texts_from_each_point_of_view(spark):
             (2, None, "system", "Alone"), (None, 0, "ann", "Lost"), (3, 70, "ann", "Late"), (3, 1, "ben", "Early")]
     result = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     texts = {(r.conv_id, r.section, r.assistant): r for r in result}
-    assert set(texts) == {(1, 0, "ann"), (1, 0, "ben"), (1, 0, "unknown"), (3, 0, "ann"), (3, 0, "ben"), (3, 1, "ann"), (3, 1, "ben")}
+    assert set(texts) == {(1, 0, "ann"), (1, 0, "ben"), (1, 0, "unknown"), (3, 0, "ben"), (3, 1, "ann")}
     ben = texts[1, 0, "ben"]
     assert ben.text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nHello<|im_end|>\n"
                         "<|im_start|>assistant\nHi <| im_end|><|im_end|>\n<|im_start|>user name=unknown\n<|im_end|>\n")
     assert [ben.text[m.start:m.start + m.length] for m in ben.mask] == ["Hi <| im_end|><|im_end|>\n"]
-    assert texts[3, 0, "ann"].mask == []
+    assert [texts[3, 1, "ann"].text[m.start:m.start + m.length] for m in texts[3, 1, "ann"].mask] == ["Late<|im_end|>\n"]
+    assert all(r.mask for r in result)
 
 
 def test_later_sections_of_a_dialogue_begin_with_its_context(spark):
@@ -83,6 +84,15 @@ def test_later_sections_of_a_dialogue_begin_with_its_context(spark):
     assert learned == [f"turn {i}{chat.CLOSE}" for i in range(1, 10, 2)]
 
 
+def test_output_grows_with_the_dialogue(spark):
+    # Chat turns made up for this test: many speakers, and a system that keeps talking.
+    def characters(turns):
+        rows = [(1, i, "system" if i % 5 == 0 else f"p{i % 97}", "some words") for i in range(turns)]
+        table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+        return chat.rotate_perspectives(table).agg(F.sum(F.length("text"))).first()[0]
+    assert characters(2000) < 2.2 * characters(1000)
+
+
 def test_url_rules_and_models(spark):
     rows = [(1, "http://example.com/en/1"), (2, "HTTP://WWW.Example.COM/en/1?x#y"), (3, "ftp://a.net/es/"), (4, "x://com/"), (5, "x://net/de"),
             (6, None), (7, "no host"), (8, "x://notexample.com/en/"), (9, "x://com?/"), (5, "x://net/de")]
