@@ -34,8 +34,8 @@ def total_micros(micros: Column | str) -> Column:
 
 
 def duration_minutes(start: Column | str, end: Column | str) -> Column:
-    """Elapsed minutes as a fractional double: elapsed seconds / 60 (150 s gives 2.5)."""
-    return duration_micros(start, end) / F.lit(float(MICROS_PER_MINUTE))
+    """Elapsed minutes as a fractional double (150 s gives 2.5); 0 if a time is missing or ``end`` is earlier."""
+    return F.greatest(duration_micros(start, end) / F.lit(float(MICROS_PER_MINUTE)), F.lit(0.0))
 
 
 def hour_start(ts: Column | str) -> Column:

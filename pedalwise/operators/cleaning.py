@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pedalwise.functions.parsing import FRENCH_DATE_PATTERN
+from pedalwise.functions.parsing import FRENCH_DATE_PATTERN, extract_year_text
 from pedalwise.functions.temporal import MICROS_PER_MINUTE, duration_micros
 
 
@@ -65,8 +65,8 @@ def birth_year_condition(c: Column | str, after: int = 1920) -> Column:
     The first form is not end-anchored, so '1985/03/12' passes; the year ``after`` itself fails.
     """
     c = F.col(c) if isinstance(c, str) else c
-    leading = c.rlike(r"^[0-9]{4}") & (F.left(c, F.lit(4)).try_cast("int") > F.lit(after))
-    french = c.rlike(FRENCH_DATE_PATTERN) & (F.right(c, F.lit(4)).try_cast("int") > F.lit(after))
+    leading = c.rlike(r"^[0-9]{4}") & (extract_year_text(c) > F.lit(after))
+    french = c.rlike(FRENCH_DATE_PATTERN) & (extract_year_text(c, from_end=True) > F.lit(after))
     return F.coalesce(leading | french, F.lit(False))
 
 

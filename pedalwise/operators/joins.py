@@ -1,4 +1,4 @@
-"""Joins: semi-join filters, size-checked broadcasts and the rental enrichment chain."""
+"""Joins: semi-join filters and the rental enrichment chain."""
 
 from __future__ import annotations
 
@@ -20,23 +20,6 @@ def drop_orphans(child: DataFrame, parent: DataFrame, child_key: str,
     return child.join(keys, child[child_key] == keys["_parent_key"], "left_semi")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is returned
-    unhinted and the planner falls back to a shuffle join (adaptive execution may still
-    broadcast it at run time from measured sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-# Reference lists that do not grow with the data (cities, subscription plans) stay far below
-# this; anything larger is joined by shuffle.
-REFERENCE_LIST_MAX_ROWS = 100_000
-
-
 def enrich_rentals(rentals: DataFrame, bikes: DataFrame, stations: DataFrame, cities: DataFrame,
                    users: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Inner-join Silver rentals to bike, start station, its city, user and the user's plan.
@@ -46,19 +29,14 @@ def enrich_rentals(rentals: DataFrame, bikes: DataFrame, stations: DataFrame, ci
     subscription_type``.
 
     The two small reference lists are joined to their dimension first (stations with cities,
-    users with plans), each behind a size check, so the large rental table is shuffled once per
-    growing dimension. Joins that drop more rentals come first (stations, then users, then
-    bikes), so later shuffles carry fewer rows. Those three are left to the planner: broadcast
-    when statistics show they are small, sort-merge otherwise, with adaptive skew handling for
-    hot keys such as the hub station.
+    users with plans), so the large rental table is shuffled once per growing dimension. Joins that
+    drop more rentals come first (stations, then users, then bikes), so later shuffles carry fewer
+    rows. All joins are left to the planner: broadcast when measured sizes show that a side is
+    small, sort-merge otherwise, with adaptive skew handling for hot keys such as the hub station.
     """
-    city_dim = bounded_broadcast(
-        cities.select("city_id", "city_name").where(F.col("city_id").isNotNull()),
-        REFERENCE_LIST_MAX_ROWS)
-    plan_dim = bounded_broadcast(
-        subscriptions.select("sub_id", F.col("sub_type").alias("subscription_type"))
-                     .where(F.col("sub_id").isNotNull()),
-        REFERENCE_LIST_MAX_ROWS)
+    city_dim = cities.select("city_id", "city_name").where(F.col("city_id").isNotNull())
+    plan_dim = (subscriptions.select("sub_id", F.col("sub_type").alias("subscription_type"))
+                .where(F.col("sub_id").isNotNull()))
     station_dim = (stations.select(F.col("station_id").alias("station_start_id"), "station_name",
                                    "city_id")
                    .where(F.col("station_start_id").isNotNull() & F.col("city_id").isNotNull())

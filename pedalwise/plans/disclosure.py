@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalwise.functions.temporal import hour_start
+from pedalwise.operators.aggregation import group_count, group_count_distinct
 from pedalwise.plans.privacy import (
     customer_view, customer_view_sql, protect_customers, pseudonymized_rentals_export, pseudonymized_rentals_export_sql,
     pseudonymized_users_export, pseudonymized_users_export_sql, secret_key,
@@ -25,10 +26,10 @@ def smallest_groups(df: DataFrame, person: str, known: Sequence[str]) -> DataFra
     names = [f"_known_{i}" for i in range(len(known))]
     members = df.where(F.col(person).isNotNull()).select(
         F.col(person).alias("_person"), *(F.col(c).alias(n) for c, n in zip(known, names))).distinct()
-    sizes = members.groupBy(*names).agg(F.count("*").alias("group_size"))
+    sizes = group_count_distinct(members, names, "_person", "group_size")
     same = reduce(lambda a, b: a & b, (members[n].eqNullSafe(sizes[n]) for n in names))
     smallest = members.join(sizes, same).groupBy("_person").agg(F.min("group_size").alias("group_size"))
-    return smallest.groupBy("group_size").agg(F.count("*").alias("persons"))
+    return group_count(smallest, ["group_size"], alias="persons")
 
 
 def reidentification_risk(raw: RawTables, key: str | bytes) -> DataFrame:

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalwise.functions.temporal import duration_micros, exact_mean_minutes, total_micros
+from pedalwise.operators.aggregation import group_avg_rounded
 from pedalwise.operators.neighbours import with_next
-from pedalwise.plans.silver import SILVER_BIKES_CTE, SILVER_RENTALS_CTE, silver_bikes, silver_rentals, with_ctes
+from pedalwise.plans.silver import (
+    SILVER_BIKES_CTE, SILVER_MAINTENANCE_CTE, SILVER_RENTALS_CTE, silver_bikes, silver_maintenance, silver_rentals, with_ctes,
+)
 from pedalwise.sources.tables import RawTables
 
 
@@ -45,6 +48,19 @@ def idle_bikes_by_station(raw: RawTables) -> DataFrame:
                     F.date_diff(F.to_date(until), F.to_date("last.end_time")).alias("idle_days")))
 
 
+def repair_cost_by_month(raw: RawTables) -> DataFrame:
+    """Average repair cost per month of the report, to see whether repairs get dearer.
+
+    Tickets without a readable date form a group of their own; tickets without a cost do not count.
+    """
+    tickets = silver_maintenance(raw.bike_maintenance_logs)
+    return group_avg_rounded(tickets, [F.trunc("maintenance_date", "month").alias("month")], "cost_eur", alias="average_cost_eur")
+
+
+def run_repair_cost_by_month(spark: SparkSession, source: str) -> DataFrame:
+    return repair_cost_by_month(RawTables(spark, source))
+
+
 def run_bike_relocation_flows(spark: SparkSession, source: str) -> DataFrame:
     return bike_relocation_flows(RawTables(spark, source))
 
@@ -70,3 +86,8 @@ FROM (SELECT DISTINCT bike_id FROM silver_bikes) b
 LEFT JOIN (SELECT * FROM silver_rentals QUALIFY row_number() OVER (
     PARTITION BY bike_id ORDER BY end_time DESC, start_time DESC, id DESC NULLS LAST, station_end_id DESC NULLS LAST) = 1) r
   ON r.bike_id = b.bike_id"""
+
+REPAIR_COST_BY_MONTH_SQL = with_ctes(SILVER_MAINTENANCE_CTE) + """
+SELECT CAST(date_trunc('month', maintenance_date) AS DATE) AS month,
+       (2 * CAST(SUM(cost_eur) * 100 AS BIGINT) + COUNT(cost_eur)) // (2 * COUNT(cost_eur)) / 100.0::DOUBLE AS average_cost_eur
+FROM silver_maintenance GROUP BY 1"""

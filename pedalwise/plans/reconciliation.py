@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalwise.operators.aggregation import group_count
 from pedalwise.plans.silver import (
     SILVER_ARCHIVE_CTE, SILVER_RENTALS_CTE, silver_rental_archive, silver_rentals, with_ctes,
 )
@@ -19,7 +20,7 @@ def legacy_summary_reconciliation(raw: RawTables) -> DataFrame:
     """
     trips = silver_rentals(raw.bike_rentals).select("start_time").union(
         silver_rental_archive(raw.rentals_archive_2022).select("start_time"))
-    recount = trips.groupBy(F.to_date("start_time").alias("day")).agg(F.count("*").alias("recounted"))
+    recount = group_count(trips, [F.to_date("start_time").alias("day")], alias="recounted")
     legacy = (raw.daily_activity_summary_old.where("summary_date IS NOT NULL")
               .select(F.col("summary_date").alias("day"), F.col("total_rentals").alias("legacy_rentals"),
                       F.lit(True).alias("listed")).distinct())

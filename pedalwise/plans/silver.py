@@ -14,11 +14,13 @@ import itertools
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalwise.functions.parsing import iso_timestamp, parse_coordinate, parse_mixed_date, to_day
-from pedalwise.functions.temporal import MICROS_PER_MINUTE, add_seconds, duration_micros
+from pedalwise.functions.parsing import COORDINATE_PATTERN, iso_timestamp, parse_coordinate, parse_mixed_date, to_day
+from pedalwise.functions.temporal import MICROS_PER_MINUTE, add_seconds, duration_micros, duration_minutes
 from pedalwise.functions.text import standardize_category
 from pedalwise.operators.aggregation import distinct_on
-from pedalwise.operators.cleaning import birth_year_condition
+from pedalwise.operators.cleaning import (
+    birth_year_condition, fill_defaults, filter_min_duration, filter_pattern, project_rename, require_not_null,
+)
 from pedalwise.operators.joins import drop_orphans
 from pedalwise.sources.tables import RawTables
 
@@ -45,6 +47,11 @@ SILVER_NAMES = {
 }
 
 
+def _same(*names: str) -> list[tuple[str, str]]:
+    """Columns that keep their names in a renaming projection."""
+    return [(name, name) for name in names]
+
+
 def _first_reason(*checks: tuple[Column, str]) -> Column:
     """The label of the first condition that holds, else NULL."""
     expr = None
@@ -101,10 +108,9 @@ def silver_stations(raw: DataFrame, cities: DataFrame) -> DataFrame:
     has the lowest station_id, then the smallest coordinates, then the largest capacity. The
     city check is a semi join on raw city ids, which never duplicates a station.
     """
-    kept = (_typed_stations(raw)
-            .where(F.col("station_name").isNotNull() & F.col("_lat").isNotNull()
-                   & F.col("_lon").isNotNull()))
-    kept = drop_orphans(kept, cities, "city_id")
+    named = require_not_null(raw, ["station_name"])
+    placed = filter_pattern(filter_pattern(named, "latitude", COORDINATE_PATTERN), "longitude", COORDINATE_PATTERN)
+    kept = drop_orphans(require_not_null(_typed_stations(placed), ["_lat", "_lon"]), cities, "city_id")
     one = distinct_on(kept, ["station_name", "city_id"], _station_survivor_order())
     return one.select("station_id", "station_name", F.col("_lat").alias("latitude"),
                       F.col("_lon").alias("longitude"),
@@ -119,10 +125,9 @@ def bike_rule(raw: DataFrame) -> DataFrame:
 
 def silver_bikes(raw: DataFrame) -> DataFrame:
     """Bikes with an id; bike types standardised, a missing status set to 'unknown'."""
-    return (raw.where(F.col("bike_id").isNotNull())
-               .select("bike_id", standardize_category("bike_type").alias("bike_type"),
-                       "model_name", F.coalesce("status", F.lit(UNKNOWN)).alias("status"),
-                       "commissioning_date"))
+    return (fill_defaults(require_not_null(raw, ["bike_id"]), {"status": UNKNOWN})
+            .select("bike_id", standardize_category("bike_type").alias("bike_type"), "model_name", "status",
+                    "commissioning_date"))
 
 
 # --- users ---------------------------------------------------------------------------------
@@ -162,20 +167,15 @@ def trip_rule(raw: DataFrame) -> DataFrame:
 
 
 def _kept_trips(raw: DataFrame) -> DataFrame:
-    """Raw trips with parsed ``_start``, ``_end`` and ``_micros``, filtered by the trip rule.
+    """Raw trips with parsed ``_start`` and ``_end``, filtered by the trip rule.
 
     An observation point (recording how many raw trips were read, under a name starting with
     ``raw_trips_read``) sits between the parsing projection and the filter. The optimizer does not
     push filters through it, so each timestamp is parsed once per row instead of once in the
     filter and again in the projection.
     """
-    typed = _typed_trips(raw).withColumn("_micros", duration_micros("_start", "_end"))
-    observed = typed.observe(f"raw_trips_read_{next(_OBSERVATIONS)}", F.count(F.lit(1)).alias("rows"))
-    return observed.where(F.col("_micros") >= F.lit(MIN_TRIP_MINUTES * MICROS_PER_MINUTE))
-
-
-def _minutes(micros: str) -> Column:
-    return F.col(micros) / F.lit(float(MICROS_PER_MINUTE))
+    observed = _typed_trips(raw).observe(f"raw_trips_read_{next(_OBSERVATIONS)}", F.count(F.lit(1)).alias("rows"))
+    return filter_min_duration(observed, "_start", "_end", MIN_TRIP_MINUTES)
 
 
 def silver_rentals(raw: DataFrame) -> DataFrame:
@@ -189,7 +189,7 @@ def silver_rentals(raw: DataFrame) -> DataFrame:
         F.col("start_station_id").alias("station_start_id"),
         F.col("end_station_id").alias("station_end_id"),
         F.col("_start").alias("start_time"), F.col("_end").alias("end_time"),
-        _minutes("_micros").alias("duration_minutes"))
+        duration_minutes("_start", "_end").alias("duration_minutes"))
 
 
 def silver_rental_archive(raw: DataFrame) -> DataFrame:
@@ -197,7 +197,7 @@ def silver_rental_archive(raw: DataFrame) -> DataFrame:
     return _kept_trips(raw).select(
         F.col("rental_id").alias("archive_id"), "bike_id", "user_id",
         F.col("_start").alias("start_time"), F.col("_end").alias("end_time"),
-        _minutes("_micros").alias("duration_minutes"))
+        duration_minutes("_start", "_end").alias("duration_minutes"))
 
 
 # --- small reference lists and logs --------------------------------------------------------
@@ -208,9 +208,7 @@ def city_rule(raw: DataFrame) -> DataFrame:
 
 def silver_cities(raw: DataFrame) -> DataFrame:
     """Cities with an id; a NULL region becomes 'Region Inconnue' (blank regions stay)."""
-    return (raw.where(F.col("city_id").isNotNull())
-               .select("city_id", "city_name",
-                       F.coalesce("region", F.lit(UNKNOWN_REGION)).alias("region")))
+    return fill_defaults(require_not_null(raw, ["city_id"]), {"region": UNKNOWN_REGION}).select("city_id", "city_name", "region")
 
 
 def weather_rule(raw: DataFrame) -> DataFrame:
@@ -219,10 +217,8 @@ def weather_rule(raw: DataFrame) -> DataFrame:
 
 def silver_weather(raw: DataFrame) -> DataFrame:
     """Forecasts with a time; missing measures become 0.0 (sentinels and NaN are kept)."""
-    return (raw.where(F.col("forecast_time").isNotNull())
-               .select(F.col("forecast_time").alias("date_time"), "city_id",
-                       F.coalesce("temperature_celsius", F.lit(0.0)).alias("temperature_celsius"),
-                       F.coalesce("precipitation_mm", F.lit(0.0)).alias("precipitation_mm")))
+    measured = fill_defaults(require_not_null(raw, ["forecast_time"]), {"temperature_celsius": 0.0, "precipitation_mm": 0.0})
+    return project_rename(measured, [("forecast_time", "date_time"), *_same("city_id", "temperature_celsius", "precipitation_mm")])
 
 
 def maintenance_rule(raw: DataFrame) -> DataFrame:
@@ -231,9 +227,9 @@ def maintenance_rule(raw: DataFrame) -> DataFrame:
 
 def silver_maintenance(raw: DataFrame) -> DataFrame:
     """Tickets with a bike; report date text read as an ISO date (the time part is dropped)."""
-    return (raw.where(F.col("bike_id").isNotNull())
-               .select(F.col("log_id").alias("maintenance_id"), "bike_id", "issue_description",
-                       to_day("report_date").alias("maintenance_date"), "cost_eur"))
+    return project_rename(require_not_null(raw, ["bike_id"]), [
+        ("log_id", "maintenance_id"), *_same("bike_id", "issue_description"), (to_day("report_date"), "maintenance_date"),
+        *_same("cost_eur")])
 
 
 def campaign_rule(raw: DataFrame) -> DataFrame:
@@ -242,9 +238,8 @@ def campaign_rule(raw: DataFrame) -> DataFrame:
 
 def silver_campaigns(raw: DataFrame) -> DataFrame:
     """Campaigns with a start date; a missing budget becomes 0.00."""
-    return (raw.where(F.col("start_date").isNotNull())
-               .select("campaign_id", "campaign_name", "start_date", "end_date",
-                       F.coalesce("budget_eur", F.lit(0).cast("decimal(12,2)")).alias("budget_eur")))
+    return fill_defaults(require_not_null(raw, ["start_date"]), {"budget_eur": 0}).select(
+        "campaign_id", "campaign_name", "start_date", "end_date", "budget_eur")
 
 
 def subscription_rule(raw: DataFrame) -> DataFrame:
@@ -253,10 +248,8 @@ def subscription_rule(raw: DataFrame) -> DataFrame:
 
 def silver_subscriptions(raw: DataFrame) -> DataFrame:
     """Plans with an id; a missing type becomes 'Standard' (case variants stay distinct)."""
-    return (raw.where(F.col("subscription_id").isNotNull())
-               .select(F.col("subscription_id").alias("sub_id"),
-                       F.coalesce("subscription_type", F.lit(DEFAULT_PLAN)).alias("sub_type"),
-                       "price_eur"))
+    named = fill_defaults(require_not_null(raw, ["subscription_id"]), {"subscription_type": DEFAULT_PLAN})
+    return project_rename(named, [("subscription_id", "sub_id"), ("subscription_type", "sub_type"), *_same("price_eur")])
 
 
 def session_rule(raw: DataFrame) -> DataFrame:
@@ -265,20 +258,15 @@ def session_rule(raw: DataFrame) -> DataFrame:
 
 def silver_sessions(raw: DataFrame) -> DataFrame:
     """Sessions with a login time; device defaults to 'unknown'; end = login + duration."""
-    return (raw.where(F.col("login_time").isNotNull())
-               .select("session_id", "user_id",
-                       F.coalesce("device_type", F.lit(UNKNOWN)).alias("device_type"),
-                       F.col("login_time").alias("start_time"),
-                       add_seconds("login_time", "duration_seconds").alias("end_time"),
-                       "duration_seconds"))
+    return project_rename(fill_defaults(require_not_null(raw, ["login_time"]), {"device_type": UNKNOWN}), [
+        *_same("session_id", "user_id", "device_type"), ("login_time", "start_time"),
+        (add_seconds("login_time", "duration_seconds"), "end_time"), *_same("duration_seconds")])
 
 
 def silver_daily_summary(raw: DataFrame) -> DataFrame:
     """Legacy daily summary rows with a date; a missing rental count becomes 0."""
-    return (raw.where(F.col("summary_date").isNotNull())
-               .select(F.col("summary_date").alias("date"),
-                       F.coalesce("total_rentals", F.lit(0)).alias("total_rentals"),
-                       "total_revenue_eur"))
+    dated = fill_defaults(require_not_null(raw, ["summary_date"]), {"total_rentals": 0})
+    return project_rename(dated, [("summary_date", "date"), *_same("total_rentals", "total_revenue_eur")])
 
 
 # Columns each large Silver table is sorted by within its files when stored: Parquet keeps

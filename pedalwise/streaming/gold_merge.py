@@ -1,195 +1,83 @@
 """Keep the Gold table current as rental batches arrive, merging instead of rebuilding.
 
-The stored Gold state is split into periods (calendar months of ``rental_date``). For each
-micro-batch only the periods the batch touches are re-merged: the previous state of those
-periods is read, combined with the batch's contributions and written as new files under the
-batch's own folder. The batch is then published by appending its rows to an append-only log --
-one file per batch, so it appears whole or not at all -- naming the files that now hold each
-touched period. Readers take, for every period, the files of the latest logged batch that
-touched it. Consequences:
-
-* late rentals simply touch an older period, which is re-merged like any other;
-* exact distinct riders across batches come from a per-date table of distinct (group, rider)
-  pairs kept next to the group totals, and the mean duration is rounded only at read time from
-  exact microsecond sums, never from rounded partial means;
-* a replayed batch that is already in the log is skipped, and an interrupted attempt is never
-  visible (its files are named by no log row), so restarts neither lose nor double-count;
-* the work per batch grows with the periods it touches, not with the size of the stored table.
+Two Parquet tables, both partitioned by day, are kept with Spark's own partition overwrite:
+
+* ``contributions`` holds what each batch adds to each group and rider, in a partition per day and batch;
+* ``gold`` holds the finished groups, and only the days that a batch touches are written again, from the
+  contributions of those days.
+
+A batch that is replayed after a crash writes the same partitions again, so nothing is lost or counted twice.
+Late rentals just touch an older day. Distinct riders and mean durations are exact, because they are computed
+from riders and microseconds and never from earlier results. The work per batch grows with the days it touches.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pedalwise.functions.temporal import rounded_mean_minutes, total_micros
 from pedalwise.operators.joins import enrich_rentals
 from pedalwise.plans.gold import GOLD_COLUMNS, GOLD_KEYS
 from pedalwise.plans.silver import silver_rentals
-from pedalwise.sources.layers import OutputArea
+from pedalwise.session import checkpoint_root
 from pedalwise.streaming.ingest import raw_file_stream
 
-LOG_SCHEMA = "batch_id BIGINT, period DATE, groups_path STRING, members_path STRING"
+_GROUP = "city_name STRING, station_name STRING, bike_type STRING, subscription_type STRING"
+_CONTRIBUTIONS = (f"{_GROUP}, user_id BIGINT, total_rentals BIGINT, rows BIGINT, sum_micros DECIMAL(38,0), "
+                  "rental_date DATE, batch BIGINT")
+_GOLD = f"{_GROUP}, total_rentals BIGINT, average_duration_minutes DOUBLE, unique_users BIGINT, rental_date DATE"
 
 
 class GoldState:
-    """The stored, date-partitioned Gold state under one root folder."""
+    """The stored Gold table and the contributions behind it, under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_log"
+        self.contributions = f"{root.rstrip('/')}/contributions"
+        self.stored = f"{root.rstrip('/')}/gold"
+
+    def record(self, enriched: DataFrame, batch_id: int) -> list:
+        """Store what a batch of joined rentals contributes; returns the days it touches."""
+        checkpoint_root(self.spark)
+        added = (enriched.withColumn("rental_date", F.to_date("start_time")).groupBy(*GOLD_KEYS, "user_id")
+                 .agg(F.count("id").alias("total_rentals"), F.count("*").alias("rows"),
+                      total_micros("duration_micros").alias("sum_micros"))
+                 .withColumn("batch", F.lit(batch_id).cast("long")).checkpoint())
+        self._replace(added, self.contributions, ["rental_date", "batch"])
+        return [row.rental_date for row in added.select("rental_date").distinct().collect()]
+
+    def refresh(self, days: list) -> None:
+        """Write the groups of ``days`` again from all their contributions."""
+        if not days:
+            return
+        folders = [f"{self.contributions}/rental_date={day.isoformat()}" for day in days]
+        parts = self.spark.read.schema(_CONTRIBUTIONS).option("basePath", self.contributions).parquet(*folders)
+        groups = parts.groupBy(*GOLD_KEYS).agg(
+            F.sum("total_rentals").alias("total_rentals"), F.sum("rows").alias("rows"),
+            F.sum("sum_micros").alias("sum_micros"), F.count_distinct("user_id").alias("unique_users"))
+        average = rounded_mean_minutes("sum_micros", "rows").alias("average_duration_minutes")
+        self._replace(groups.select(*GOLD_KEYS, "total_rentals", average, "unique_users"), self.stored, ["rental_date"])
 
-    @property
-    def snapshots_path(self) -> str:
-        return f"{self.root}/_log_snapshots"
+    def merge(self, enriched: DataFrame, batch_id: int) -> None:
+        """Merge one batch of joined rentals into Gold; merging it again changes nothing."""
+        self.refresh(self.record(enriched, batch_id))
 
-    def _log_table(self, path: str, schema: T.StructType | str) -> DataFrame:
+    def gold(self) -> DataFrame:
+        """The stored Gold table."""
         try:
-            return self.spark.read.schema(schema).parquet(path)
+            return self.spark.read.schema(_GOLD).parquet(self.stored).select(*GOLD_COLUMNS)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
-            return self.spark.createDataFrame([], schema)
-
-    def _snapshot(self) -> tuple[DataFrame | None, int]:
-        """The latest compacted file map and the last batch it covers (-1 without one)."""
-        try:
-            snapshot = OutputArea(self.spark, self.snapshots_path).read("files")
-        except (LookupError, AnalysisException):
-            return None, -1
-        through = snapshot.agg(F.max("through_batch")).first()[0]
-        return snapshot, -1 if through is None else int(through)
-
-    def is_committed(self, batch_id: int, snapshot: tuple[DataFrame | None, int] | None = None) -> bool:
-        # Micro-batches are merged in order, so every batch up to a snapshot is in it.
-        _, through = snapshot or self._snapshot()
-        if batch_id <= through:
-            return True
-        log = self._log_table(self.log_path, LOG_SCHEMA)
-        return log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def current_files(self, snapshot: tuple[DataFrame | None, int] | None = None) -> DataFrame:
-        """Per period, the files of the latest logged batch that touched it."""
-        snapshot, through = snapshot or self._snapshot()
-        log = (self._log_table(self.log_path, LOG_SCHEMA)
-               .where(F.col("period").isNotNull() & (F.col("batch_id") > through)))
-        if snapshot is not None:
-            log = snapshot.select(*log.columns).unionByName(log)
-        latest = log.groupBy("period").agg(F.max("batch_id").alias("batch_id"))
-        return log.join(latest, ["period", "batch_id"]).dropDuplicates(["period"])
-
-    def compact_log(self) -> None:
-        """Fold the log into a published snapshot of the current file of every period.
-
-        Readers then list only the log files of later batches. Nothing is deleted: log files
-        covered by a snapshot can be expired by storage retention rules.
-        """
-        through = self._log_table(self.log_path, LOG_SCHEMA).agg(F.max("batch_id")).first()[0]
-        if through is None:
-            return
-        files = self.current_files().where(F.col("batch_id") <= through).withColumn(
-            "through_batch", F.lit(through).cast("bigint"))
-        run = OutputArea(self.spark, self.snapshots_path).start_run()
-        run.write("files", files)
-        run.commit()
-
-    def _read(self, files: list[str], schema: T.StructType | str) -> DataFrame:
-        if not files:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*files)
-
-    def merge(self, enriched: DataFrame, batch_id: int) -> None:
-        """Merge one batch of joined rentals into the state (no-op if the batch is already logged)."""
-        snapshot = self._snapshot()
-        if batch_id <= snapshot[1]:
-            return
-        # The batch is reused by three aggregations; it is cached for this call only and can be
-        # recomputed from the batch's own input files if an executor is lost.
-        batch = (enriched.withColumn("rental_date", F.to_date("start_time"))
-                 .withColumn("period", F.trunc("rental_date", "month"))).persist()
-        try:
-            touched = [r["period"] for r in batch.select("period").distinct().collect()]
-            current = self._lookup(batch_id, touched, snapshot)
-            if current is None:
-                return
-            entries = self._merge_periods(batch, batch_id, touched, current=current) if touched else []
-        finally:
-            batch.unpersist()
-        # Publishing: one single-file append; a batch that touched nothing logs one empty row.
-        rows = entries or [(batch_id, None, None, None)]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-
-    def _lookup(self, batch_id: int, touched: list,
-                snapshot: tuple[DataFrame | None, int]) -> list | None:
-        """One small job: None if ``batch_id`` is already logged, else the touched periods' files."""
-        log = self._log_table(self.log_path, LOG_SCHEMA)
-        columns = ["_done", "period", "groups_path", "members_path"]
-        done = log.where(F.col("batch_id") == batch_id).limit(1).select(
-            F.lit(True).alias("_done"), F.lit(None).cast("date").alias("period"),
-            F.lit(None).cast("string").alias("groups_path"), F.lit(None).cast("string").alias("members_path"))
-        if touched:
-            files = (self.current_files(snapshot).where(F.col("period").isin(touched))
-                     .select(F.lit(False).alias("_done"), "period", "groups_path", "members_path"))
-            done = done.select(*columns).unionByName(files.select(*columns))
-        rows = done.collect()
-        return None if any(r["_done"] for r in rows) else rows
-
-    def _merge_periods(self, batch: DataFrame, batch_id: int, touched: list,
-                       snapshot: tuple[DataFrame | None, int] | None = None,
-                       current: list | None = None) -> list[tuple]:
-        """Write the merged state of the touched periods; returns the log rows naming the files."""
-        contrib = (batch.groupBy(*GOLD_KEYS)
-                   .agg(F.count("id").alias("total_rentals"), F.count(F.lit(1)).alias("rows"),
-                        total_micros("duration_micros").alias("sum_micros")))
-        pairs = batch.where(F.col("user_id").isNotNull()).select(*GOLD_KEYS, "user_id").distinct()
-        if current is None:
-            current = self.current_files(snapshot).where(F.col("period").isin(touched)).collect()
-        old_groups = self._read([r["groups_path"] for r in current], contrib.schema)
-        old_members = self._read([r["members_path"] for r in current], pairs.schema)
-        attempt = f"{self.root}/batches/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-        # Members are stored first and read back, so the rider counts come from stored files
-        # rather than a second evaluation of the merge.
-        (old_members.unionByName(pairs).distinct()
-         .withColumn("period_part", F.trunc("rental_date", "month"))
-         .write.partitionBy("period_part").parquet(f"{attempt}/members"))
-        members = self.spark.read.parquet(f"{attempt}/members").drop("period_part")
-        # Totals and rider counts meet in one grouping, which (unlike a join) matches NULL keys.
-        zero = F.lit(0).cast("bigint")
-        riders = members.groupBy(*GOLD_KEYS).agg(F.count(F.lit(1)).alias("unique_users"))
-        parts = [
-            old_groups.select(*GOLD_KEYS, "total_rentals", "rows", "sum_micros", zero.alias("unique_users")),
-            contrib.select(*GOLD_KEYS, "total_rentals", "rows", "sum_micros", zero.alias("unique_users")),
-            riders.select(*GOLD_KEYS, zero.alias("total_rentals"), zero.alias("rows"),
-                          zero.cast("decimal(38,0)").alias("sum_micros"), "unique_users"),
-        ]
-        groups = (reduce(DataFrame.unionByName, parts).groupBy(*GOLD_KEYS)
-                  .agg(*[F.sum(c).cast(kind).alias(c) for c, kind in (
-                      ("total_rentals", "bigint"), ("rows", "bigint"), ("sum_micros", "decimal(38,0)"),
-                      ("unique_users", "bigint"))]))
-        (groups.withColumn("period_part", F.trunc("rental_date", "month"))
-         .write.partitionBy("period_part").parquet(f"{attempt}/groups"))
-        return [(batch_id, d, f"{attempt}/groups/period_part={d.isoformat()}",
-                 f"{attempt}/members/period_part={d.isoformat()}") for d in touched]
+            return self.spark.createDataFrame([], _GOLD).select(*GOLD_COLUMNS)
 
-    def gold(self) -> DataFrame:
-        """The stored Gold table, with the rounded mean computed from exact totals."""
-        files = [r["groups_path"] for r in self.current_files().collect()]
-        schema = (
-            "rental_date DATE, city_name STRING, station_name STRING, bike_type STRING, "
-            "subscription_type STRING, total_rentals BIGINT, rows BIGINT, sum_micros DECIMAL(38,0), unique_users BIGINT")
-        groups = self._read(files, schema)
-        return groups.select(*GOLD_KEYS, "total_rentals",
-                             rounded_mean_minutes("sum_micros", "rows").alias("average_duration_minutes"),
-                             "unique_users").select(*GOLD_COLUMNS)
+    @staticmethod
+    def _replace(df: DataFrame, path: str, partitions: list[str]) -> None:
+        """Write ``df`` in place of the partitions it has rows for; a day's rows go into one file."""
+        (df.repartition("rental_date").write.partitionBy(*partitions).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(path))
 
 
 def merge_rental_stream(spark: SparkSession, folder: str, state_root: str, checkpoint: str,

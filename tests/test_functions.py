@@ -71,7 +71,7 @@ def test_trip_durations_and_threshold(spark):
     pairs = [(base, base + dt.timedelta(seconds=s)) for s in (120, 150, 119.2, 0, -30)] + [(base, None)]
     df = spark.createDataFrame(pairs, "s timestamp_ntz, e timestamp_ntz")
     rows = df.select(duration_minutes("s", "e"), min_duration_condition("s", "e")).collect()
-    assert [r[0] for r in rows[:2]] == [2.0, 2.5]
+    assert [r[0] for r in rows[:2]] == [2.0, 2.5] and [r[0] for r in rows[3:]] == [0.0, 0.0, 0.0]
     assert [bool(r[1]) for r in rows] == [True, True, False, False, False, False]
 
 

@@ -1,6 +1,7 @@
 """Physical plans: pushdown, pruning, no shuffles where none is needed, no Python evaluation."""
 
 import os
+import re
 
 from pedalwise.plans import analytics, gold, privacy, silver
 from pedalwise.sources.tables import RawTables
@@ -30,6 +31,6 @@ def test_jobs_stay_in_the_jvm(spark):
 
 def test_filters_and_columns_reach_the_scan(spark):
     text = plan(silver.silver_stations(raw(spark).bike_stations, raw(spark).cities))
-    assert "PushedFilters: [IsNotNull(station_name)" in text
+    assert re.search(r"PushedFilters: \[[^]]*IsNotNull\(station_name\)", text)
     text = plan(analytics.user_activity_summary(raw(spark)))
     assert "ReadSchema: struct<bike_id:bigint,user_id:bigint,start_t:string,end_t:string>" in text

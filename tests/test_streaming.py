@@ -46,7 +46,7 @@ def test_ingest_and_counts_survive_restart(spark, scratch_dir):
     assert {(r.station_start_id, r.hour_start): r.departures for r in counts.collect()} == exact
 
 
-def test_gold_merge_replays_an_uncommitted_batch_exactly_once(spark, scratch_dir):
+def test_gold_merge_counts_replayed_batches_once(spark, scratch_dir):
     from pedalwise.operators.joins import enrich_rentals
     from pedalwise.plans import silver as s
     from pedalwise.plans.gold import gold_aggregate
@@ -67,16 +67,13 @@ def test_gold_merge_replays_an_uncommitted_batch_exactly_once(spark, scratch_dir
     b2 = rental_rows(200, 7, 5) + [(501, 8, 9, 2, 1, "2023-05-31 22:00:00", "2023-05-31 22:45:00")]  # late, earlier month
     frames = [enrich_rentals(s.silver_rentals(t("bike_rentals", rows)), **dims) for rows in (b1, b2)]
     state = GoldState(spark, os.path.join(scratch_dir, "gold_state"))
+    assert state.gold().count() == 0
     state.merge(frames[0], 0)
-    state.compact_log()                # batch 0 is now read from a log snapshot
-    # Batch 1 stops after writing its files and log entries, before its commit row.
-    batch = frames[1].withColumn("rental_date", F.to_date("start_time")).withColumn("period", F.trunc("rental_date", "month"))
-    state._merge_periods(batch, 1, [r["period"] for r in batch.select("period").distinct().collect()])
+    state.record(frames[1], 1)         # batch 1 stops after storing what it adds, before Gold is written
     assert sorted(map(tuple, state.gold().collect())) == sorted(map(tuple, gold_aggregate(frames[0]).collect()))
     state.merge(frames[1], 1)          # the replay after the restart
-    state.merge(frames[1], 1)          # a second delivery of a committed batch is ignored
-    state.compact_log()
-    state.merge(frames[0], 0)          # an old batch covered by the snapshot is ignored too
+    state.merge(frames[1], 1)          # batches that come again change nothing
+    state.merge(frames[0], 0)
     everything = enrich_rentals(s.silver_rentals(t("bike_rentals", b1 + b2)), **dims)
     assert sorted(map(tuple, state.gold().collect())) == sorted(map(tuple, gold_aggregate(everything).collect()))
 
