@@ -1,12 +1,14 @@
 """Models over the cleaned tables, trained and applied with Spark ML (distributed fitting).
 
-* ``weather_demand_model``: daily rentals per city regressed on temperature and precipitation
-  (plus city and weekend effects), then applied to the daily weather forecasts.
+* ``weather_demand_model``: daily rentals relative to the city's usual level, regressed on temperature,
+  precipitation and weekends, then applied to the daily weather forecasts.
 * ``rider_segments``: riders clustered by age, plan and usage with k-means.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -26,13 +28,16 @@ PLAUSIBLE_PRECIPITATION = (0.0, 500.0)
 
 
 def daily_city_weather(weather: DataFrame) -> DataFrame:
-    """Daily mean temperature and total precipitation per city, from plausible readings only."""
+    """Daily mean temperature and total precipitation per city from raw forecasts.
+
+    Missing and implausible readings are left out, not taken for zero.
+    """
     lo_t, hi_t = PLAUSIBLE_TEMPERATURE
     lo_p, hi_p = PLAUSIBLE_PRECIPITATION
     ok = (F.col("city_id").isNotNull() & F.col("temperature_celsius").between(lo_t, hi_t)
           & ~F.isnan("temperature_celsius") & F.col("precipitation_mm").between(lo_p, hi_p)
           & ~F.isnan("precipitation_mm"))
-    return (weather.where(ok).groupBy(F.to_date("date_time").alias("day"), "city_id")
+    return (weather.where(ok & F.col("forecast_time").isNotNull()).groupBy(F.to_date("forecast_time").alias("day"), "city_id")
             .agg(F.avg("temperature_celsius").alias("mean_temperature_celsius"),
                  F.sum("precipitation_mm").alias("total_precipitation_mm")))
 
@@ -45,63 +50,83 @@ def daily_city_rentals(rentals: DataFrame, stations: DataFrame) -> DataFrame:
             .groupBy("day", "city_id").agg(F.sum("_n").cast("bigint").alias("rentals")))
 
 
-def _demand_pipeline() -> Pipeline:
-    return Pipeline(stages=[
-        StringIndexer(inputCol="city_key", outputCol="city_index", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["city_index"], outputCols=["city_vector"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["mean_temperature_celsius", "total_precipitation_mm", "weekend",
-                                   "city_vector"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="rentals", predictionCol="predicted_rentals",
-                         regParam=0.01, solver="normal"),
-    ])
+WEATHER_FEATURES = ("mean_temperature_celsius", "total_precipitation_mm")
+
+
+class DemandModel:
+    """Daily rentals as the city's usual number times a linear factor of weather and weekend.
+
+    Each city enters through its mean only, so the regression has the same few terms for any number of
+    cities. Cities unknown from the training days are taken to be like the average city.
+    """
+
+    def __init__(self, days: DataFrame, features: Sequence[str] = WEATHER_FEATURES):
+        self.features = ["weekend", *features]
+        self.usual = days.groupBy("city_id").agg(F.avg("rentals").alias("usual"))
+        self.average = self.usual.agg(F.avg("usual")).first()[0] or 0.0
+        terms = ["usual", *(f"usual_{f}" for f in self.features)]
+        self.model = Pipeline(stages=[
+            VectorAssembler(inputCols=terms, outputCol="terms"),
+            LinearRegression(featuresCol="terms", labelCol="rentals", predictionCol="predicted_rentals", fitIntercept=False,
+                             solver="normal"),
+        ]).fit(self._with_terms(days))
+
+    def _with_terms(self, days: DataFrame) -> DataFrame:
+        placed = days.join(self.usual, "city_id", "left").fillna(self.average, ["usual"])
+        return placed.withColumns({f"usual_{f}": F.col("usual") * F.col(f) for f in self.features})
+
+    def predict(self, days: DataFrame) -> DataFrame:
+        """``days`` with ``predicted_rentals``, which is never negative."""
+        predicted = self.model.transform(self._with_terms(days))
+        return predicted.select(*days.columns, F.greatest("predicted_rentals", F.lit(0.0)).alias("predicted_rentals"))
 
 
 def _city_days(raw: RawTables) -> DataFrame:
     """One row per (day, city) with forecast weather and observed rentals (NULL when none)."""
-    weather = daily_city_weather(silver.silver_weather(raw.weather_forecast_hourly))
+    weather = daily_city_weather(raw.weather_forecast_hourly)
     stations = silver.silver_stations(raw.bike_stations, raw.cities)
     rentals = daily_city_rentals(silver.silver_rentals(raw.bike_rentals), stations)
     # Checkpointed because fitting and scoring both read it.
     checkpoint_root(raw.spark)
     return (weather.join(rentals, ["day", "city_id"], "left")
             .withColumn("weekend", (F.dayofweek("day").isin(1, 7)).cast("double"))
-            .withColumn("city_key", F.col("city_id").cast("string"))
             .checkpoint())
 
 
 def weather_demand_model(raw: RawTables) -> DataFrame:
     """Observed and predicted daily rentals per (day, city) for every day with a forecast.
 
-    Training rows are city-days with both rentals and plausible weather. Features: mean
-    temperature, total precipitation, a weekend flag and the city (one-hot). The fit is an
-    ordinary least-squares regression solved from distributed normal equations.
+    The model learns from the city-days with rentals and plausible weather (see ``DemandModel``).
     """
     days = _city_days(raw)
-    model = _demand_pipeline().fit(days.where(F.col("rentals").isNotNull()))
-    return (model.transform(days)
-            .select("day", "city_id", "mean_temperature_celsius", "total_precipitation_mm", "rentals",
-                    F.greatest(F.col("predicted_rentals"), F.lit(0.0)).alias("predicted_rentals")))
+    return DemandModel(days.where(F.col("rentals").isNotNull())).predict(days).select(
+        "day", "city_id", *WEATHER_FEATURES, "rentals", "predicted_rentals")
+
 
+def evaluate_demand(days: DataFrame) -> dict[str, float]:
+    """Root mean squared error on held-out days, for the model with and without weather, and for the mean.
 
-def evaluate_weather_demand_model(raw: RawTables, test_fraction: float = 0.2, seed: int = 11) -> dict:
-    """Root mean squared error on held-out city-days, for the model and a mean-only baseline."""
-    observed = _city_days(raw).where(F.col("rentals").isNotNull())
-    train, test = observed.randomSplit([1.0 - test_fraction, test_fraction], seed)
-    model = _demand_pipeline().fit(train)
+    Every fifth day, by its hash, is held out in all cities.
+    """
+    held_out = F.pmod(F.xxhash64("day"), F.lit(5)) == 0
+    train, test = days.where(~held_out), days.where(held_out)
     mean = train.agg(F.avg("rentals")).first()[0]
-    row = (model.transform(test)
-           .agg(F.sqrt(F.avg((F.col("predicted_rentals") - F.col("rentals")) ** 2)).alias("model"),
-                F.sqrt(F.avg((F.lit(mean) - F.col("rentals")) ** 2)).alias("baseline"),
-                F.count(F.lit(1)).alias("rows"))
-           .first())
-    return {"model_rmse": row["model"], "baseline_rmse": row["baseline"], "test_rows": row["rows"]}
+    predicted = {"with_weather": DemandModel(train).predict(test), "without_weather": DemandModel(train, ()).predict(test),
+                 "mean": test.withColumn("predicted_rentals", F.lit(mean))}
+    error = F.sqrt(F.avg((F.col("predicted_rentals") - F.col("rentals")) ** 2))
+    return {name: df.agg(error).first()[0] for name, df in predicted.items()}
+
+
+def evaluate_weather_demand_model(raw: RawTables) -> dict[str, float]:
+    """``evaluate_demand`` on the observed city-days of the raw tables."""
+    return evaluate_demand(_city_days(raw).where(F.col("rentals").isNotNull()))
 
 
 SEGMENT_FEATURES = ["age", "rentals", "total_minutes", "peak_hour_share", "night_share", "devices"]
 
 
 def rider_features(raw: RawTables) -> DataFrame:
-    """Per Silver user: age today, plan, rentals, riding minutes, commuting and night shares,
+    """Per Silver user: age at the last rental (for riders without one, at the last of anyone), plan, rentals, riding minutes, commuting and night shares,
     and distinct app devices. Users listed twice are merged (the latest birthdate wins)."""
     users = (silver.silver_users(raw.user_accounts)
              .groupBy("user_id").agg(F.max("birthdate").alias("birthdate"), F.max("sub_id").alias("sub_id")))
@@ -117,7 +142,7 @@ def rider_features(raw: RawTables) -> DataFrame:
                   F.max("start_time").alias("_last")))
     devices = (silver.silver_sessions(raw.user_session_logs).where(F.col("user_id").isNotNull())
                .groupBy("user_id").agg(F.count_distinct("device_type").alias("devices")))
-    reference_day = F.to_date(F.coalesce("_last", F.current_timestamp()))
+    reference_day = F.to_date(F.coalesce("_last", rentals.agg(F.max("start_time")).scalar()))
     return (users.join(usage, "user_id", "left").join(devices, "user_id", "left")
             .select("user_id", "sub_id",
                     age_in_years("birthdate", reference_day).alias("age"),

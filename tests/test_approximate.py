@@ -101,15 +101,31 @@ def test_flow_rank_on_the_trip_network(spark):
     assert max(abs(got[v] - exact[idx[v]]) / exact[idx[v]] for v in nodes) < 1e-4
 
 
-def test_weather_model_beats_the_mean_on_held_out_days(spark):
-    from pedalwise.plans.modeling import evaluate_weather_demand_model, weather_demand_model
+def test_weather_model_on_held_out_days(spark):
+    from pedalwise.plans.modeling import evaluate_demand, evaluate_weather_demand_model, weather_demand_model
 
     scores = evaluate_weather_demand_model(raw(spark))
-    assert scores["test_rows"] > 50
-    assert scores["model_rmse"] < scores["baseline_rmse"]
+    assert scores["with_weather"] < scores["mean"]
     out = weather_demand_model(raw(spark))
     assert out.where("predicted_rentals IS NULL OR predicted_rentals < 0").count() == 0
 
+    # City-days made up for this test, with demand that follows the weather in every city.
+    days = spark.range(6000).selectExpr(
+        "date_add(DATE'2024-01-01', CAST(id DIV 20 AS INT)) AS day", "id % 20 AS city_id", "10 + 15 * rand(1) AS mean_temperature_celsius",
+        "20 * rand(2) AS total_precipitation_mm", "CAST(id DIV 20 % 7 < 2 AS DOUBLE) AS weekend")
+    days = days.selectExpr("*", "round((5 + 10 * city_id) * (0.5 + 0.04 * mean_temperature_celsius - 0.02 * total_precipitation_mm)) AS rentals")
+    made_up = evaluate_demand(days)
+    assert made_up["with_weather"] < 0.2 * made_up["without_weather"] < 0.2 * made_up["mean"]
+
+
+def test_missing_readings_are_not_zero(spark):
+    from pedalwise.plans.modeling import daily_city_weather
+
+    rows = [(1, 20.0, 1.0), (1, None, 1.0), (1, 20.0, None), (1, -999.0, 1.0), (2, None, None)]
+    table = spark.createDataFrame(rows, "city_id long, temperature_celsius double, precipitation_mm double").selectExpr(
+        "TIMESTAMP_NTZ'2024-05-01 10:00:00' AS forecast_time", "*")
+    assert [tuple(r)[1:] for r in daily_city_weather(table).collect()] == [(1, 20.0, 1.0)]
+
 
 def test_rider_segments_cover_every_rider_once(spark):
     from pedalwise.plans.modeling import rider_segments
