@@ -73,3 +73,24 @@ def flow_rank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
         if change < tolerance:
             return state.withColumn("rank", F.col("rank") / F.lit(total))
     raise RuntimeError(f"the ranking has not converged after {max_iterations} steps")
+
+
+def connected_groups(links: DataFrame) -> DataFrame:
+    """``(id, first)`` for every id in ``links (a, b)``: the smallest id that it is linked to, over any chain.
+
+    Each round takes the smallest label among the neighbours and then follows labels one step further, so
+    the reach doubles and long chains need few rounds. The labels are checkpointed between rounds.
+    """
+    checkpoint_root(links.sparkSession)
+    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    labels = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("first")).checkpoint()
+    while True:
+        near = both.join(labels, F.col("b") == F.col("id")).groupBy("a").agg(F.min("first").alias("near"))
+        lower = labels.join(near, F.col("id") == F.col("a")).select("id", F.col("first").alias("old"), F.least("first", "near").alias("first"))
+        # All that carried a label follow it to the smallest label that any of them has found.
+        ahead = lower.groupBy(F.col("old").alias("label")).agg(F.min("first").alias("further"))
+        moved = lower.join(ahead, F.col("old") == F.col("label")).select(
+            "id", "old", F.least("first", "further").alias("first")).checkpoint()
+        labels = moved.select("id", "first")
+        if moved.where("first != old").isEmpty():
+            return labels

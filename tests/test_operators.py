@@ -127,3 +127,11 @@ def test_cleaning_and_join_building_blocks(spark):
     assert group_count_distinct(child, [], "s").first()[0] == 3
     assert [r.k for r in sort_rows(child, ["k"]).collect()] == [1, 2, 9, None]
     assert [r.k for r in preview(child, 2, ["k"]).collect()] == [1, 2]
+
+
+def test_connected_groups_follow_long_chains(spark):
+    from pedalwise.operators.graph import connected_groups
+
+    chain = [(i, i + 1) for i in range(100, 160)] + [(-5, 130), (7, 8), (9, 8), (3, 3)]
+    groups = {r.id: r.first for r in connected_groups(spark.createDataFrame(chain, "a long, b long")).collect()}
+    assert groups == {**{i: -5 for i in range(100, 161)}, -5: -5, 7: 7, 8: 7, 9: 7, 3: 3}
