@@ -127,16 +127,20 @@ def near_duplicate_components(documents: DataFrame, id_col: str = "doc_id", text
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     same_set = ["n_shingles", "digest_1", "digest_2"]
     with temporary_tables(documents.sparkSession) as store:
-        sketches = store(texts.mapInArrow(lambda batches: _sketches(batches, shingle),
-                                          "id long, n_shingles long, digest_1 long, digest_2 long, bands array<long>"))
-        classes = store(sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy(same_set)
-                        .agg(F.min("id").alias("class_id"), F.min_by("bands", "id").alias("bands")))
-        joined = _class_components(classes.select("class_id", F.col("n_shingles").alias("size"), "bands"),
-                                   texts, shingle, percent, store)
+        # Bands take most of the room, so their tables go as soon as the shared buckets are known.
+        with temporary_tables(documents.sparkSession) as briefly:
+            sketches = briefly(texts.mapInArrow(lambda batches: _sketches(batches, shingle),
+                                                "id long, n_shingles long, digest_1 long, digest_2 long, bands array<long>"))
+            sets = store(sketches.select("id", *same_set))
+            banded = briefly(sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy(same_set)
+                             .agg(F.min("id").alias("class_id"), F.min_by("bands", "id").alias("bands")))
+            classes = store(banded.drop("bands"))
+            members = store(_bucket_members(banded.select("class_id", F.col("n_shingles").alias("size"), "bands")))
+        joined = _class_components(members, texts, shingle, percent, store)
         membership = (classes.join(joined, classes.class_id == joined.id, "left")
                       .select(*same_set, F.coalesce("component", "class_id").alias("component")))
         return stored(
-            sketches.select("id", *same_set).join(membership, same_set, "left")
+            sets.join(membership, same_set, "left")
             .select("id", "n_shingles", F.when(F.col("id").isNull() | (F.col("n_shingles") == 0), F.col("id"))
                     .otherwise(F.col("component")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))))
@@ -198,13 +202,16 @@ def _unsettled(members: DataFrame, labels: DataFrame, key: str, store: Callable[
     return store(labelled.join(keys, key))
 
 
-def _class_components(classes: DataFrame, texts: DataFrame, shingle: int, percent: int,
-                      store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``(id, component)`` of the classes that verified links connect with others."""
+def _bucket_members(classes: DataFrame) -> DataFrame:
+    """``(bucket, class_id, size)`` of the classes that share a bucket with another."""
     spread = classes.select("class_id", "size", F.explode("bands").alias("bucket"))
     shared_buckets = spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = store(spread.join(shared_buckets, "bucket"))
+    return spread.join(shared_buckets, "bucket")
+
 
+def _class_components(members: DataFrame, texts: DataFrame, shingle: int, percent: int,
+                      store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(id, component)`` of the classes that verified links connect with others."""
     # All comparisons read their texts from here: only documents that share a bucket can have partners.
     texts = store(texts.join(members.select(F.col("class_id").alias("id")).distinct(), "id", "left_semi"))
 
