@@ -24,6 +24,7 @@ from pedalwise.sources.tables import RawTables
 GOLD_KEYS = ["rental_date", "city_name", "station_name", "bike_type", "subscription_type"]
 GOLD_TABLE = "gold_daily_activity"
 GOLD_COLUMNS = GOLD_KEYS + ["total_rentals", "average_duration_minutes", "unique_users"]
+GROUPING_TASKS_PER_SPLIT = 16
 
 
 def enriched_from_raw(raw: RawTables) -> DataFrame:
@@ -45,16 +46,27 @@ def enriched_rentals(raw: RawTables) -> DataFrame:
                                          "subscription_type")
 
 
-def gold_aggregate(enriched: DataFrame) -> DataFrame:
-    """Aggregate joined rentals into Gold.
+def grouping_tasks(rentals: DataFrame) -> int:
+    """Over how many tasks to group the rentals of a stored table.
+
+    Most groups have one or two rentals, so grouping holds nearly every row in memory. The number
+    follows the splits in which the table is read, as these have a largest size; so a task's share
+    stays the same however large the table gets. No job runs for it.
+    """
+    return GROUPING_TASKS_PER_SPLIT * max(1, rentals.rdd.getNumPartitions())
+
+
+def gold_aggregate(enriched: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Aggregate joined rentals into Gold, in ``tasks`` tasks if given (see ``grouping_tasks``).
 
     total_rentals counts rows with a rental id; the mean duration is computed exactly from the
     summed microseconds of all the group's rows and rounded half up to two places; unique_users
-    is an exact distinct count (planned as a pre-aggregation on (group, user), so a hot group
-    is spread over tasks before its final merge).
+    is an exact distinct count. A group is one day at one station, so even the hub's groups are small.
     """
-    grouped = (enriched.withColumn("rental_date", F.to_date("start_time"))
-               .groupBy(*GOLD_KEYS)
+    dated = enriched.withColumn("rental_date", F.to_date("start_time"))
+    if tasks:
+        dated = dated.repartition(tasks, *GOLD_KEYS)
+    grouped = (dated.groupBy(*GOLD_KEYS)
                .agg(F.count("id").alias("total_rentals"),
                     total_micros("duration_micros").alias("_sum_micros"),
                     F.count(F.lit(1)).alias("_rows"),
@@ -65,7 +77,7 @@ def gold_aggregate(enriched: DataFrame) -> DataFrame:
 
 
 def gold_daily_activity(raw: RawTables) -> DataFrame:
-    return gold_aggregate(enriched_from_raw(raw))
+    return gold_aggregate(enriched_from_raw(raw), grouping_tasks(raw.bike_rentals))
 
 
 def gold_area(spark: SparkSession) -> OutputArea:

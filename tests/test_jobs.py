@@ -1,6 +1,7 @@
 """Cleaning, Gold, privacy and access jobs on small hand-built tables (odd rows included)."""
 
 import datetime as dt
+import os
 import warnings
 
 import pytest
@@ -10,7 +11,7 @@ from pedalwise.plans import silver
 from pedalwise.plans.gold import gold_aggregate
 from pedalwise.plans.privacy import customer_view, protect_customers, role_slug
 from pedalwise.plans.publication import gold_rows_by_role, role_access_audit
-from pedalwise.sources.tables import RAW_SCHEMAS
+from pedalwise.sources.tables import RAW_SCHEMAS, RawTables
 
 
 def raw(spark, table, rows):
@@ -136,3 +137,27 @@ def test_protect_customers_with_aliases_and_missing_columns(spark):
     assert role_slug("Admin_Sécurité") == "Admin_Securite"
     dropped = protect_customers(df, "k", keep_raw=False)
     assert "nom" not in dropped.columns and "montant_achat" in dropped.columns
+
+
+def test_gold_is_grouped_in_more_tasks_when_the_rentals_grow(spark, scratch_dir):
+    from pedalwise.plans.gold import gold_daily_activity
+
+    # Made-up rows for the test: one bike, station and plan, and a rental a day by two riders in turn.
+    rows = {
+        "cities": [(1, "Lyon", "R")], "subscriptions": [(3, "Annuel", None)],
+        "bikes": [(7, "E-bike", "m", None, None)], "bike_stations": [(1, "Gare", "45", "4", 1, 1)],
+        "user_accounts": [(u, "a", "b", "e", "1990-01-01", None, 3) for u in (8, 9)],
+        "bike_rentals": [(i, 7, 8 + i % 2, 1, 1, f"2023-06-{i:02d} 08:00:00", f"2023-06-{i:02d} 08:10:00")
+                         for i in range(1, 29)],
+    }
+    tasks = []
+    for files in (1, 16):
+        base = os.path.join(scratch_dir, f"files{files}")
+        for name, values in rows.items():
+            table = spark.createDataFrame(values, RAW_SCHEMAS[name]).coalesce(1)
+            for _ in range(files if name == "bike_rentals" else 1):
+                table.write.mode("append").parquet(os.path.join(base, f"{name}.parquet"))
+        gold = gold_daily_activity(RawTables(spark, base))
+        assert {(r.total_rentals, r.unique_users) for r in gold.collect()} == {(files, 1)}
+        tasks.append(gold.rdd.getNumPartitions())
+    assert tasks[1] >= 4 * tasks[0]
