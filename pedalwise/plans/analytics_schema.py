@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalwise.operators.joins import enrich_rentals
-from pedalwise.plans.gold import GOLD_TABLE, gold_aggregate
+from pedalwise.plans.gold import GOLD_TABLE, gold_aggregate, grouping_tasks
 from pedalwise.plans.silver import build_silver, for_storage, silver_daily_summary
 from pedalwise.session import warehouse_root
 from pedalwise.sources.catalog import describe_tables, publish_tables
@@ -28,7 +28,7 @@ def publish_analytics_schema(spark: SparkSession, raw: RawTables, root: str, sch
     stored = {name: spark.read.parquet(path) for name, path in run.written.items()}
     run.write(GOLD_TABLE, gold_aggregate(enrich_rentals(
         stored["bikes_rentals"], stored["bikes"], stored["bikes_station"], stored["cities"], stored["user_accounts"],
-        stored["subscriptions"])))
+        stored["subscriptions"]), grouping_tasks(stored["bikes_rentals"])))
     publish_tables(spark, schema, run.written)
     return describe_tables(spark, schema, list(run.written))
 
