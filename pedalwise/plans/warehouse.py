@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalwise.operators.access import role_tables
 from pedalwise.operators.joins import enrich_rentals
-from pedalwise.plans.gold import GOLD_TABLE, gold_aggregate
+from pedalwise.plans.gold import GOLD_TABLE, gold_aggregate, grouping_tasks
 from pedalwise.plans.publication import GOLD_GRANTS, GOLD_ROW_POLICIES
 from pedalwise.plans.silver import build_silver, for_storage
 from pedalwise.session import warehouse_root
@@ -43,7 +43,7 @@ def warehouse_full_refresh(spark: SparkSession, raw: RawTables, area: OutputArea
     stored = {name: spark.read.parquet(path) for name, path in run.written.items()}
     enriched = enrich_rentals(stored["bikes_rentals"], stored["bikes"], stored["bikes_station"],
                               stored["cities"], stored["user_accounts"], stored["subscriptions"])
-    gold_path = run.write(GOLD_TABLE, gold_aggregate(enriched))
+    gold_path = run.write(GOLD_TABLE, gold_aggregate(enriched, grouping_tasks(stored["bikes_rentals"])))
     gold = spark.read.parquet(gold_path)
     per_role = {}
     for role, granted in GOLD_GRANTS.items():
