@@ -41,7 +41,8 @@ class GoldState:
     def record(self, enriched: DataFrame, batch_id: int) -> list:
         """Store what a batch of joined rentals contributes; returns the days it touches."""
         checkpoint_root(self.spark)
-        added = (enriched.withColumn("rental_date", F.to_date("start_time")).groupBy(*GOLD_KEYS, "user_id")
+        added = (enriched.withColumn("rental_date", F.to_date("start_time")).repartition("rental_date")
+                 .groupBy(*GOLD_KEYS, "user_id")
                  .agg(F.count("id").alias("total_rentals"), F.count("*").alias("rows"),
                       total_micros("duration_micros").alias("sum_micros"))
                  .withColumn("batch", F.lit(batch_id).cast("long")).checkpoint())
@@ -54,7 +55,7 @@ class GoldState:
             return
         folders = [f"{self.contributions}/rental_date={day.isoformat()}" for day in days]
         parts = self.spark.read.schema(_CONTRIBUTIONS).option("basePath", self.contributions).parquet(*folders)
-        groups = parts.groupBy(*GOLD_KEYS).agg(
+        groups = parts.repartition(len(days), "rental_date").groupBy(*GOLD_KEYS).agg(
             F.sum("total_rentals").alias("total_rentals"), F.sum("rows").alias("rows"),
             F.sum("sum_micros").alias("sum_micros"), F.count_distinct("user_id").alias("unique_users"))
         average = rounded_mean_minutes("sum_micros", "rows").alias("average_duration_minutes")
@@ -75,8 +76,11 @@ class GoldState:
 
     @staticmethod
     def _replace(df: DataFrame, path: str, partitions: list[str]) -> None:
-        """Write ``df`` in place of the partitions it has rows for; a day's rows go into one file."""
-        (df.repartition("rental_date").write.partitionBy(*partitions).mode("overwrite")
+        """Write ``df`` in place of the partitions it has rows for.
+
+        ``df`` comes dealt out by day before it is grouped, so its rows move once and a day goes into one file.
+        """
+        (df.write.partitionBy(*partitions).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(path))
 
 

@@ -90,3 +90,20 @@ def test_compacted_counts_equal_uncompacted(spark, scratch_dir):
         compact_counts(spark, partials, keys, "departures")
         after = sorted(map(tuple, current_counts(spark, partials, keys, "departures").collect()), key=repr)
         assert before == after
+
+
+def test_gold_merge_writes_a_day_into_one_file(spark, scratch_dir):
+    from pedalwise.streaming.gold_merge import GoldState
+
+    # Made-up joined rentals for the test: three days, each with many groups and riders.
+    day = F.make_timestamp_ntz(F.lit(2023), F.lit(6), (F.col("id") % 3 + 1).cast("int"), F.lit(8), F.lit(0), F.lit(0))
+    joined = spark.range(0, 3000, 1, 6).select(
+        "id", (F.col("id") % 70).alias("user_id"), day.alias("start_time"), F.lit(60_000_000).cast("long").alias("duration_micros"),
+        F.lit("Lyon").alias("city_name"), (F.col("id") % 50).cast("string").alias("station_name"),
+        F.lit("Electrique").alias("bike_type"), F.lit("Annuel").alias("subscription_type"))
+    state = GoldState(spark, os.path.join(scratch_dir, "gold_state"))
+    state.merge(joined, 0)
+    for path in (state.contributions, state.stored):
+        files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+        assert len(files) == 3
+    assert state.gold().agg(F.sum("total_rentals")).first()[0] == 3000
