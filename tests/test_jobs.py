@@ -8,7 +8,7 @@ import pytest
 
 from pedalwise.operators.joins import enrich_rentals
 from pedalwise.plans import silver
-from pedalwise.plans.gold import gold_aggregate
+from pedalwise.plans.gold import gold_aggregate, run_gold_preview
 from pedalwise.plans.privacy import customer_view, protect_customers, role_slug
 from pedalwise.plans.publication import gold_rows_by_role, role_access_audit
 from pedalwise.sources.tables import RAW_SCHEMAS, RawTables
@@ -139,10 +139,8 @@ def test_protect_customers_with_aliases_and_missing_columns(spark):
     assert "nom" not in dropped.columns and "montant_achat" in dropped.columns
 
 
-def test_gold_is_grouped_in_more_tasks_when_the_rentals_grow(spark, scratch_dir):
-    from pedalwise.plans.gold import gold_daily_activity
-
-    # Made-up rows for the test: one bike, station and plan, and a rental a day by two riders in turn.
+def store_rentals(spark, base, files):
+    """Made-up rows for the test: one bike, station and plan, and a rental a day by two riders in turn, in each file."""
     rows = {
         "cities": [(1, "Lyon", "R")], "subscriptions": [(3, "Annuel", None)],
         "bikes": [(7, "E-bike", "m", None, None)], "bike_stations": [(1, "Gare", "45", "4", 1, 1)],
@@ -150,14 +148,33 @@ def test_gold_is_grouped_in_more_tasks_when_the_rentals_grow(spark, scratch_dir)
         "bike_rentals": [(i, 7, 8 + i % 2, 1, 1, f"2023-06-{i:02d} 08:00:00", f"2023-06-{i:02d} 08:10:00")
                          for i in range(1, 29)],
     }
+    for name, values in rows.items():
+        table = spark.createDataFrame(values, RAW_SCHEMAS[name]).coalesce(1)
+        for _ in range(files if name == "bike_rentals" else 1):
+            table.write.mode("append").parquet(os.path.join(base, f"{name}.parquet"))
+    return base
+
+
+def test_gold_is_grouped_in_more_tasks_when_the_rentals_grow(spark, scratch_dir):
+    from pedalwise.plans.gold import gold_daily_activity
+
     tasks = []
     for files in (1, 16):
-        base = os.path.join(scratch_dir, f"files{files}")
-        for name, values in rows.items():
-            table = spark.createDataFrame(values, RAW_SCHEMAS[name]).coalesce(1)
-            for _ in range(files if name == "bike_rentals" else 1):
-                table.write.mode("append").parquet(os.path.join(base, f"{name}.parquet"))
+        base = store_rentals(spark, os.path.join(scratch_dir, f"files{files}"), files)
         gold = gold_daily_activity(RawTables(spark, base))
         assert {(r.total_rentals, r.unique_users) for r in gold.collect()} == {(files, 1)}
         tasks.append(gold.rdd.getNumPartitions())
     assert tasks[1] >= 4 * tasks[0]
+
+
+@pytest.mark.parametrize("run, rows", [
+    (run_gold_preview, 10),
+])
+def test_jobs_on_gold_group_the_rentals_in_16_tasks_per_split(spark, scratch_dir, run, rows):
+    base, group = store_rentals(spark, scratch_dir, 4), f"{run.__name__} {scratch_dir}"
+    spark.sparkContext.setJobGroup(group, group)
+    assert len(run(spark, base).collect()) == rows
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) == 16 * 4
