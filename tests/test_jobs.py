@@ -10,7 +10,9 @@ from pedalwise.operators.joins import enrich_rentals
 from pedalwise.plans import silver
 from pedalwise.plans.gold import gold_aggregate, run_gold_preview
 from pedalwise.plans.privacy import customer_view, protect_customers, role_slug
-from pedalwise.plans.publication import gold_rows_by_role, role_access_audit, run_gold_role_publication
+from pedalwise.plans.publication import (
+    gold_rows_by_role, role_access_audit, run_gold_role_publication, run_gold_rows_by_role,
+)
 from pedalwise.sources.tables import RAW_SCHEMAS, RawTables
 
 
@@ -170,6 +172,7 @@ def test_gold_is_grouped_in_more_tasks_when_the_rentals_grow(spark, scratch_dir)
 @pytest.mark.parametrize("run, rows", [
     (run_gold_preview, 10),
     (run_gold_role_publication, 2),
+    (run_gold_rows_by_role, 56),
 ])
 def test_jobs_on_gold_group_the_rentals_in_16_tasks_per_split(spark, scratch_dir, run, rows):
     base, group = store_rentals(spark, scratch_dir, 4), f"{run.__name__} {scratch_dir}"
