@@ -8,6 +8,7 @@ import pytest
 
 from pedalwise.operators.joins import enrich_rentals
 from pedalwise.plans import silver
+from pedalwise.plans.dashboard import run_marketing_dashboard_refresh
 from pedalwise.plans.gold import gold_aggregate, run_gold_preview
 from pedalwise.plans.privacy import customer_view, protect_customers, role_slug
 from pedalwise.plans.publication import (
@@ -173,6 +174,7 @@ def test_gold_is_grouped_in_more_tasks_when_the_rentals_grow(spark, scratch_dir)
     (run_gold_preview, 10),
     (run_gold_role_publication, 2),
     (run_gold_rows_by_role, 56),
+    (run_marketing_dashboard_refresh, 3),
 ])
 def test_jobs_on_gold_group_the_rentals_in_16_tasks_per_split(spark, scratch_dir, run, rows):
     base, group = store_rentals(spark, scratch_dir, 4), f"{run.__name__} {scratch_dir}"
